@@ -59,3 +59,17 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused path under the work folder for one written table."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize the functions of a module by value when they are sent to Python workers.
+
+    The Python-side helpers (similarity scoring, greedy claiming, stream state) are small
+    and self-contained; shipping them by value means executors need only pandas and the
+    standard library, not an installed copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
