@@ -47,8 +47,10 @@ def clean_values(ann: DataFrame) -> DataFrame:
     out = (
         ann.where(~F.col("key").startswith("_"))
         .where(~scalar_null_like)
-        .withColumn("vals", F.when(F.col("is_list"), F.transform(kept, lambda z: z["v"])).otherwise(F.col("vals")))
-        .withColumn("types", F.when(F.col("is_list"), F.transform(kept, lambda z: z["t"])).otherwise(F.col("types")))
+        .withColumn("__kept", kept)
+        .withColumn("vals", F.when(F.col("is_list"), F.transform("__kept", lambda z: z["v"])).otherwise(F.col("vals")))
+        .withColumn("types", F.when(F.col("is_list"), F.transform("__kept", lambda z: z["t"])).otherwise(F.col("types")))
+        .drop("__kept")
     )
     return out.where(~is_blank_value(F.col("is_list"), F.col("vals")))
 
