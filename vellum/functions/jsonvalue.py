@@ -25,28 +25,34 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
-def _element_type(x: Column) -> Column:
+NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+
+def _element(x: Column, raw: Column) -> Column:
+    """(text, type) of one element from its variant (for the JSON type) and its raw text.
+
+    Numbers keep the reader's text: a token with ``.``, ``e`` or ``E`` is a ``number``,
+    others are ``integer`` (the variant alone would turn ``327.0`` into ``327``).
+    """
     t = F.schema_of_variant(x)
-    return (
-        F.when(t == "VOID", "null")
+    numeric = t.rlike(NUMERIC_VARIANT)
+    typ = (
+        F.when(x.isNull() | (t == "VOID"), "null")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
+        .when(numeric & raw.rlike("[.eE]"), "number")
+        .when(numeric, "integer")
         .when(t.startswith("ARRAY"), "array")
         .when(t.startswith("OBJECT"), "object")
         .otherwise(F.lower(t))
     )
-
-
-def _element_text(x: Column) -> Column:
-    t = F.schema_of_variant(x)
-    return (
-        F.when(t == "VOID", F.lit(None).cast("string"))
+    text = (
+        F.when(x.isNull() | (t == "VOID"), F.lit(None).cast("string"))
         .when(t == "STRING", F.try_variant_get(x, "$", "string"))
+        .when(numeric, raw)
         .otherwise(F.to_json(x))
     )
+    return F.struct(text.alias("v"), typ.alias("t"))
 
 
 def parse_entries(text: Column) -> Column:
@@ -55,22 +61,25 @@ def parse_entries(text: Column) -> Column:
     Returns null for null text and for text that is not a JSON object; ``{}`` gives an
     empty array. Repeated keys keep their first position and their last value.
     """
-    parsed = F.from_json(text, "map<string,variant>")
-    deduped = F.map_from_entries(F.map_entries(parsed))
+    as_variant = F.map_entries(F.map_from_entries(F.map_entries(F.from_json(text, "map<string,variant>"))))
+    as_text = F.map_entries(F.map_from_entries(F.map_entries(F.from_json(text, "map<string,string>"))))
+    pairs = F.arrays_zip(as_variant.alias("v"), as_text.alias("s"))
 
-    def entry(e: Column, i: Column) -> Column:
-        v = e["value"]
+    def entry(p: Column, i: Column) -> Column:
+        v, raw = p["v"]["value"], p["s"]["value"]
         is_list = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
         elements = F.when(is_list, F.try_variant_get(v, "$", "array<variant>")).otherwise(F.array(v))
+        raws = F.when(is_list, F.from_json(raw, "array<string>")).otherwise(F.array(raw))
+        items = F.transform(F.arrays_zip(elements.alias("x"), raws.alias("r")), lambda z: _element(z["x"], z["r"]))
         return F.struct(
-            e["key"].alias("key"),
+            p["v"]["key"].alias("key"),
             (i + 1).cast("int").alias("key_ord"),
             is_list.alias("is_list"),
-            F.transform(elements, _element_text).alias("vals"),
-            F.transform(elements, _element_type).alias("types"),
+            F.transform(items, lambda z: z["v"]).alias("vals"),
+            F.transform(items, lambda z: z["t"]).alias("types"),
         )
 
-    return F.transform(F.map_entries(deduped), entry)
+    return F.when(as_variant.isNull(), F.lit(None)).otherwise(F.transform(pairs, entry))
 
 
 def json_string(text: Column) -> Column:

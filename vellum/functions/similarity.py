@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from vellum.session import ship_by_value
 
@@ -25,7 +26,7 @@ def ratio_py(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def similarity_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([ratio_py(x, y) if x is not None and y is not None else None for x, y in zip(a, b)], dtype="float64")
 
