@@ -22,6 +22,22 @@ PORTAL_TABLES = (
     "dictionary_rows",
 )
 
+# Columns of the catalog entity table, in order.
+ENTITY_COLUMNS = (
+    "entity_id",
+    "kind",
+    "name",
+    "parent_id",
+    "path",
+    "class_hint",
+    "created_on",
+    "modified_on",
+    "version_number",
+    "content_size",
+    "content_md5",
+    "annotations",
+)
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
