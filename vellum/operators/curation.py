@@ -150,55 +150,78 @@ def dataset_cards(entities: DataFrame, members: DataFrame) -> DataFrame:
     return d.select(F.col("entity_id").alias("dataset_id"), n.cast("long").alias("n_files"), F.coalesce(custom, card).alias("markdown"))
 
 
-# Unhyphenated disease labels that all mean ALS in a partner's catalogue.
-ALS_SYNONYMS = ["als", "amyotrophic lateral sclerosis", "motor neuron disease", "mnd"]
-
-
-def harmonize_catalogue(records: DataFrame, collections: DataFrame, id_prefix: str, url_prefix: str) -> DataFrame:
+def harmonize_catalogue(
+    records: DataFrame,
+    collection_aliases: dict[str, str],
+    id_prefix: str,
+    url_prefix: str,
+    source: str,
+    species: str = "Homo sapiens",
+) -> DataFrame:
     """Turn a partner's nested catalogue records (JSON text) into dataset rows.
 
-    ``records``: record (JSON object text). Fields may be scalars or arrays; keywords may be
-    one comma-joined string. ``collections``: code, collection (a small lookup). Disease is
-    the text after the first hyphen of the partner's label and subtype the text before;
-    an unhyphenated label that names ALS becomes ``ALS``. Missing text becomes ``Unknown``.
-    Columns: dataset_id, url, title, description, keywords (array), collection, disease, subtype.
+    ``records``: record, one JSON object per dataset with ``id``, ``code``, a ``catalogue``
+    object and a ``collections`` list. Fields may hold a scalar or an array; keyword and
+    study-type strings are comma-separated lists. A disease label with a hyphen splits into
+    subtype (before) and disease (after); without one, a label mentioning ALS or
+    amyotrophic becomes ``ALS`` with subtype ``Unknown``. The collection is the value of the
+    first alias (lower-cased name or code) present, else ``Unknown``. ``sameAs`` and ``url``
+    carry the prefixed id and code.
     """
     v = F.parse_json(F.col("record"))
 
-    def text(path: str) -> Column:
-        return F.coalesce(F.try_variant_get(v, path, "string"), F.get(F.try_variant_get(v, path, "array<string>"), 0))
+    def scalar(path: str) -> Column:
+        return F.try_variant_get(v, path, "string")
 
-    def many(path: str) -> Column:
+    def many(path: str, split: bool = False) -> Column:
         arr = F.try_variant_get(v, path, "array<string>")
-        one = F.try_variant_get(v, path, "string")
-        split = F.filter(F.transform(F.split(one, ","), lambda x: F.trim(x)), lambda x: x != "")
-        return F.coalesce(arr, split, F.array().cast("array<string>"))
-
-    label = text("$.attributes.disease")
-    hyphen = F.instr(label, "-")
-    disease = F.when(hyphen > 0, F.trim(F.substring(label, hyphen + 1, 1 << 20))).when(
-        F.lower(F.trim(label)).isin(ALS_SYNONYMS), F.lit("ALS")
-    ).otherwise(label)
-    subtype = F.when(hyphen > 0, F.trim(F.substring(label, 1, hyphen - 1)))
-    rid = text("$.id")
-    r = records.select(
-        rid.alias("rid"),
-        text("$.attributes.title").alias("title"),
-        text("$.attributes.description").alias("description"),
-        many("$.attributes.keywords").alias("keywords"),
-        text("$.attributes.collection").alias("code"),
-        disease.alias("disease"),
-        subtype.alias("subtype"),
+        one = scalar(path)
+        single = (
+            F.filter(F.transform(F.split(one, ","), lambda x: F.trim(x)), lambda x: x != "") if split else F.array(one)
+        )
+        return F.when(arr.isNotNull(), arr).when(one.isNotNull(), single)
+
+    texts = F.coalesce(
+        F.transform(F.try_variant_get(v, "$.catalogue.disease", "array<struct<text string>>"), lambda d: d["text"]),
+        F.when(scalar("$.catalogue.disease.text").isNotNull(), F.array(scalar("$.catalogue.disease.text"))),
+    )
+    disease = F.array_distinct(
+        F.transform(
+            texts,
+            lambda t: F.when(t.contains("-"), F.regexp_extract(t, r"^[^-]*-(.*)$", 1))
+            .when(F.lower(t).contains("als") | F.lower(t).contains("amyotrophic"), F.lit("ALS"))
+            .otherwise(t),
+        )
+    )
+    subtype = F.array_distinct(F.transform(texts, lambda t: F.when(t.contains("-"), F.regexp_extract(t, r"^([^-]*)-", 1)).otherwise(F.lit("Unknown"))))
+    coll = F.try_variant_get(v, "$.collections", "array<struct<name string, code string>>")
+    keys = F.transform(
+        F.coalesce(coll, F.array().cast("array<struct<name:string,code:string>>")),
+        lambda c: F.array(F.lower(F.trim(c["name"])), F.lower(F.trim(c["code"]))),
     )
-    lookup = checked_broadcast(collections.select("code", "collection"))
-    unknown = F.lit("Unknown")
-    return r.join(lookup, "code", "left").select(
-        F.concat(F.lit(id_prefix), "rid").alias("dataset_id"),
-        F.concat(F.lit(url_prefix), "rid").alias("url"),
-        F.coalesce("title", unknown).alias("title"),
-        F.coalesce("description", unknown).alias("description"),
-        "keywords",
-        F.coalesce("collection", unknown).alias("collection"),
-        F.coalesce("disease", unknown).alias("disease"),
-        F.coalesce("subtype", unknown).alias("subtype"),
+    present = F.flatten(keys)
+    pick = F.lit("Unknown")
+    for alias, name in reversed(list(collection_aliases.items())):
+        pick = F.when(F.array_contains(present, alias), F.lit(name)).otherwise(pick)
+    creators = many("$.catalogue.creator.creatorName")
+    code = scalar("$.code")
+    unknown = F.array(F.lit("Unknown"))
+    return records.select(
+        scalar("$.catalogue.title").alias("title"),
+        creators.alias("creator"),
+        many("$.catalogue.keyword", split=True).alias("keywords"),
+        texts.alias("subject"),
+        scalar("$.catalogue.description").alias("description"),
+        F.array(pick).alias("collection"),
+        scalar("$.catalogue.publisher.text").alias("originalRepository"),
+        F.array(F.lit(species)).alias("species"),
+        F.concat(F.lit(id_prefix), scalar("$.id")).alias("sameAs"),
+        F.coalesce(scalar("$.catalogue.curationLevel"), F.lit("Unknown")).alias("curationLevel"),
+        F.coalesce(many("$.catalogue.studyType", split=True), unknown).alias("studyType"),
+        F.when(texts.isNull(), unknown).otherwise(disease).alias("disease"),
+        F.when(texts.isNull(), unknown).otherwise(subtype).alias("diseaseSubtype"),
+        F.coalesce(code, F.lit("unknown")).alias("dataset_code"),
+        F.lit(source).alias("source"),
+        F.concat(F.lit(url_prefix), code).alias("url"),
+        creators.alias("contributor"),
     )
