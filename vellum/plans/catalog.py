@@ -18,6 +18,36 @@ from vellum.sources.variants import malformed_counts
 DEFAULT_STAMP = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
+
+# DuckDB SQL over the portal tables (registered as views) stating what the version-history
+# jobs return; the tests compare the jobs with it.
+LATEST_VERSIONS_SQL = """
+SELECT entity_id, version_number, version_label, modified_on, n_versions
+FROM (
+    SELECT v.*, COUNT(*) OVER (PARTITION BY entity_id) AS n_versions,
+           ROW_NUMBER() OVER (PARTITION BY entity_id ORDER BY version_number DESC) AS rn
+    FROM (SELECT DISTINCT entity_id, version_number, version_label, modified_on FROM file_versions) v
+) WHERE rn = 1
+"""
+
+OUT_OF_ORDER_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT entity_id, version_number, modified_on FROM file_versions)
+SELECT a.entity_id, a.version_number,
+       CAST((epoch_us(b.modified_on) - epoch_us(a.modified_on)) // 1000000 AS BIGINT) AS gap_seconds
+FROM v a JOIN v b ON a.entity_id = b.entity_id AND b.version_number = a.version_number - 1
+WHERE a.modified_on < b.modified_on
+"""
+
+DATASET_FILE_COUNTS_SQL = """
+SELECT d.entity_id AS dataset_id, CAST(COUNT(DISTINCT f.entity_id) AS BIGINT) AS n_files
+FROM portal_entities d
+LEFT JOIN container_members m ON m.container_id = d.entity_id
+LEFT JOIN portal_entities f ON f.entity_id = m.member_id AND f.kind = 'file'
+WHERE d.kind = 'dataset'
+GROUP BY d.entity_id
+"""
+
+
 def ingest_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VCF records with alleles; malformed lines per file are written beside them."""
     t = Tables(spark, tables_dir)

@@ -14,6 +14,18 @@ from vellum.sources.tables import Tables
 SEED_FIELDS = ["originalRepository", "license", "visitType"]
 
 
+
+# DuckDB SQL stating the daily activity counts; the tests compare the job with it.
+DAILY_CURATION_ACTIVITY_SQL = """
+SELECT CAST(proposed_on AS DATE) AS day,
+       COALESCE(LOWER(TRIM(review_status)), 'none') AS status,
+       CAST(COUNT(*) AS BIGINT) AS n_deltas,
+       CAST(COUNT(DISTINCT entity_id) AS BIGINT) AS n_entities
+FROM annotation_deltas
+GROUP BY 1, 2
+"""
+
+
 def _subjects(t: Tables) -> DataFrame:
     return P.consolidate_subjects(StudyTables(t.study_lines, t.portal_entities))
 

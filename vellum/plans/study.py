@@ -11,6 +11,24 @@ from vellum.sources.study_tables import StudyTables, study_table_quality as qual
 from vellum.sources.tables import Tables
 
 
+
+# DuckDB SQL stating the record counts: distinct lines, header (lowest line) and blank lines
+# left out, one row per file plus the total; the tests compare the job with it.
+COUNT_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT file_id, line_no, line FROM study_lines),
+h AS (SELECT file_id, MIN(line_no) AS header_line_no FROM d GROUP BY file_id),
+per AS (
+    SELECT h.file_id, CAST(COUNT(d.line_no) AS BIGINT) AS n_rows
+    FROM h LEFT JOIN d ON d.file_id = h.file_id AND d.line_no <> h.header_line_no
+        AND regexp_replace(d.line, '^[ \t]+|[ \t]+$', '', 'g') <> ''
+    GROUP BY h.file_id
+)
+SELECT file_id, n_rows FROM per
+UNION ALL
+SELECT NULL AS file_id, CAST(SUM(n_rows) AS BIGINT) AS n_rows FROM per
+"""
+
+
 def study_tables(spark: SparkSession, tables_dir: str) -> StudyTables:
     t = Tables(spark, tables_dir)
     return StudyTables(t.study_lines, t.portal_entities)
