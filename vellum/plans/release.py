@@ -170,7 +170,10 @@ def schema_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scope = ds.select(F.col("container_id").alias("entity_id"), "container_id", F.lit("dataset").alias("level")).unionByName(
         edges.select("entity_id", "container_id", F.lit("file").alias("level"))
     )
-    in_scope = ents.join(scope.select("entity_id").distinct(), "entity_id", "left_semi")
+    # The scope feeds three sub-jobs; writing it (and its entities) once keeps each of them
+    # from re-deriving the membership joins.
+    scope = _write_read(spark, scope, "audit-scope")
+    in_scope = _write_read(spark, ents.join(scope.select("entity_id").distinct(), "entity_id", "left_semi"), "audit-entities")
     status = V.entity_validation_status(in_scope, t.container_members, t.schema_fields, t.schema_terms).where(
         F.col("level") == "entity"
     ).select("entity_id", "status", "n_errors", "n_warnings")
