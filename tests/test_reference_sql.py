@@ -14,6 +14,8 @@ CASES = [
     ("latest_versions", catalog.latest_versions, catalog.LATEST_VERSIONS_SQL),
     ("out_of_order_versions", catalog.out_of_order_versions, catalog.OUT_OF_ORDER_VERSIONS_SQL),
     ("dataset_file_counts", catalog.dataset_file_counts, catalog.DATASET_FILE_COUNTS_SQL),
+    ("allele_class_counts", catalog.allele_class_counts, catalog.ALLELE_CLASS_COUNTS_SQL),
+    ("site_class_counts", catalog.site_class_counts, catalog.SITE_CLASS_COUNTS_SQL),
     ("daily_curation_activity", mapping.daily_curation_activity, mapping.DAILY_CURATION_ACTIVITY_SQL),
     ("count_records", study.count_records, study.COUNT_RECORDS_SQL),
 ]

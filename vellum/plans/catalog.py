@@ -38,6 +38,42 @@ FROM v a JOIN v b ON a.entity_id = b.entity_id AND b.version_number = a.version_
 WHERE a.modified_on < b.modified_on
 """
 
+_ALLELE_CLASSES_SQL = """
+WITH rec AS (
+    SELECT file_id, line_no, string_split(line, chr(9)) AS f FROM variant_lines WHERE NOT starts_with(line, '#')
+), ok AS (
+    SELECT file_id, line_no, f[4] AS ref, list_filter(string_split(f[5], ','), lambda a: a <> '') AS alts
+    FROM rec WHERE len(f) >= 5
+), alle AS (
+    SELECT file_id, line_no, ref, unnest(alts) AS alt FROM ok
+), cls AS (
+    SELECT file_id, line_no,
+           CASE WHEN alt = '.' THEN 'missing'
+                WHEN alt = '*' THEN 'star'
+                WHEN regexp_matches(alt, '^<.*>$') THEN regexp_extract(alt, '^<(.*)>$', 1)
+                WHEN contains(alt, '[') OR contains(alt, ']') THEN 'BND'
+                WHEN length(ref) = 1 AND length(alt) = 1 THEN 'SNP'
+                WHEN length(ref) = length(alt) AND length(ref) > 1 THEN 'MNV'
+                WHEN length(alt) > length(ref) THEN 'INS'
+                ELSE 'DEL' END AS c
+    FROM alle
+)
+"""
+
+ALLELE_CLASS_COUNTS_SQL = _ALLELE_CLASSES_SQL + """
+SELECT c AS allele_class, CAST(COUNT(*) AS BIGINT) AS n_alleles FROM cls GROUP BY c
+"""
+
+SITE_CLASS_COUNTS_SQL = _ALLELE_CLASSES_SQL + """
+, per AS (SELECT file_id, line_no, COUNT(DISTINCT c) AS n, MIN(c) AS c FROM cls GROUP BY file_id, line_no)
+SELECT site_class, CAST(COUNT(*) AS BIGINT) AS n_records FROM (
+    SELECT CASE WHEN per.n IS NULL THEN 'missing' WHEN per.n = 1 THEN per.c ELSE 'MIXED' END AS site_class
+    FROM ok LEFT JOIN per USING (file_id, line_no)
+) GROUP BY site_class
+UNION ALL
+SELECT 'TOTAL', CAST(COUNT(*) AS BIGINT) FROM ok
+"""
+
 DATASET_FILE_COUNTS_SQL = """
 SELECT d.entity_id AS dataset_id, CAST(COUNT(DISTINCT f.entity_id) AS BIGINT) AS n_files
 FROM portal_entities d
