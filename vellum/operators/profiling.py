@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions.missing import ID_MISSING_TOKENS, is_profile_missing
 from vellum.functions.names import strip_last_suffix
+from vellum.operators.rules import checked_broadcast
 from vellum.sources.study_tables import StudyTables
 
 DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -108,7 +109,20 @@ def approx_participants(st: StudyTables, lg_k: int = 14, exact_below: int = 1000
     return files.unionByName(total)
 
 
-def consolidate_subjects(st: StudyTables, file_glob_like: str = "subjects\\_%.csv") -> DataFrame:
+SUBJECT_FILES_LIKE = "subjects\\_%.csv"
+
+
+def subject_tables(lines: DataFrame, entities: DataFrame, file_glob_like: str = SUBJECT_FILES_LIKE) -> StudyTables:
+    """Study tables restricted to subject metadata files before any parsing.
+
+    The lines are semi-joined with the (checked, broadcast) ids of files whose name matches,
+    so the dedup and numbering shuffles only see the subject files' lines.
+    """
+    ids = checked_broadcast(entities.where(F.col("name").like(file_glob_like)).select(F.col("entity_id").alias("file_id")))
+    return StudyTables(lines.join(ids, "file_id", "left_semi"), entities)
+
+
+def consolidate_subjects(st: StudyTables, file_glob_like: str = SUBJECT_FILES_LIKE) -> DataFrame:
     """One record per subject; per column the last row (by file name, then row) having it wins."""
     rows = st.rows.join(
         st.headers.where(F.col("name").like(file_glob_like)).select("file_id", "name"), "file_id", "left_semi"

@@ -27,7 +27,7 @@ GROUP BY 1, 2
 
 
 def _subjects(t: Tables) -> DataFrame:
-    return P.consolidate_subjects(StudyTables(t.study_lines, t.portal_entities))
+    return P.consolidate_subjects(P.subject_tables(t.study_lines, t.portal_entities))
 
 
 def attach_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:

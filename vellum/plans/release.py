@@ -274,7 +274,7 @@ def generate_file_templates(spark: SparkSession, tables_dir: str, project_ids: l
     fmt = files.select(
         "entity_id", F.lit("fileFormat").alias("key"), _text_value(file_format(extension(F.col("name")))).alias("v")
     ).where(F.col("v.vals")[0].isNotNull())
-    subjects = P.consolidate_subjects(StudyTables(t.study_lines, t.portal_entities))
+    subjects = P.consolidate_subjects(P.subject_tables(t.study_lines, t.portal_entities))
     mapped = M.map_subject_metadata(ents, subjects, t.mapping_rules, t.value_translations).join(scope, "entity_id", "left_semi").select(
         "entity_id", F.col("field").alias("key"), _text_value(F.col("value")).alias("v")
     )

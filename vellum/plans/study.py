@@ -76,7 +76,8 @@ def approx_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.consolidate_subjects(study_tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return P.consolidate_subjects(P.subject_tables(t.study_lines, t.portal_entities))
 
 
 def value_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
