@@ -38,7 +38,7 @@ def _first_header_match(headers: DataFrame, pattern: str, alias: str) -> DataFra
 
 def count_records(st: StudyTables) -> DataFrame:
     """Data rows per file (header, blank lines and repeated deliveries excluded) plus a total row."""
-    per_file = st.rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    per_file = st.data.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     files = st.headers.select("file_id").join(per_file, "file_id", "left").select(
         "file_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows")
     )
@@ -52,7 +52,7 @@ def participant_ids(st: StudyTables, pattern: str = "subj|uid") -> DataFrame:
     """(file_id, participant) pairs from each file's id column, missing tokens removed."""
     id_pos = _first_header_match(st.headers, pattern, "id_pos")
     return (
-        st.rows.join(id_pos.where(F.col("id_pos").isNotNull()), "file_id")
+        st.data.join(id_pos.where(F.col("id_pos").isNotNull()), "file_id")
         .select("file_id", F.coalesce(F.get("fields", F.col("id_pos")), F.lit("")).alias("pid"))
         .where(~F.col("pid").isin(ID_MISSING_TOKENS))
     )
@@ -124,7 +124,7 @@ def subject_tables(lines: DataFrame, entities: DataFrame, file_glob_like: str =
 
 def consolidate_subjects(st: StudyTables, file_glob_like: str = SUBJECT_FILES_LIKE) -> DataFrame:
     """One record per subject; per column the last row (by file name, then row) having it wins."""
-    rows = st.rows.join(
+    rows = st.data.join(
         st.headers.where(F.col("name").like(file_glob_like)).select("file_id", "name"), "file_id", "left_semi"
     ).join(st.headers.select("file_id", "name"), "file_id")
     sid_pos = F.array_position("header", F.lit("subject_id"))
@@ -135,13 +135,13 @@ def consolidate_subjects(st: StudyTables, file_glob_like: str = SUBJECT_FILES_LI
         "subject_id",
         "name",
         "file_id",
-        "row_no",
+        "line_no",
         F.posexplode("header").alias("pos", "column_name"),
         "fields",
     ).select(
         "subject_id",
         "column_name",
-        F.struct("name", "file_id", "row_no").alias("ord"),
+        F.struct("name", "file_id", "line_no").alias("ord"),
         F.coalesce(F.get("fields", F.col("pos")), F.lit("")).alias("value"),
     )
     return cells.groupBy("subject_id", "column_name").agg(F.max_by("value", "ord").alias("value"))
@@ -149,7 +149,7 @@ def consolidate_subjects(st: StudyTables, file_glob_like: str = SUBJECT_FILES_LI
 
 def _column_domains(st: StudyTables, max_values: int | None) -> DataFrame:
     """Per column name: number of distinct non-empty values and their sorted list (capped)."""
-    pairs = st.cells.where(F.col("value") != "").select("column_name", "value").distinct()
+    pairs = st.line_cells.where(F.col("value") != "").select("column_name", "value").distinct()
     counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     if max_values is None:
         small = counts
@@ -195,7 +195,7 @@ def mapping_scaffold_from_tables(st: StudyTables, max_values: int = 50) -> DataF
 
 def profile_columns(st: StudyTables) -> DataFrame:
     """Per (file, column): totals, missing, distinct, numeric range and required flag."""
-    c = st.cells.withColumn("missing", is_profile_missing(F.col("value")))
+    c = st.line_cells.withColumn("missing", is_profile_missing(F.col("value")))
     present = F.when(~F.col("missing"), F.col("value"))
     num = F.when(~F.col("missing"), as_number(F.col("value")))
     return c.groupBy("file_id", "column_name").agg(
@@ -209,7 +209,7 @@ def profile_columns(st: StudyTables) -> DataFrame:
 
 def present_cells(st: StudyTables) -> DataFrame:
     """Cells that are not missing in the profiling sense."""
-    return st.cells.where(~is_profile_missing(F.col("value")))
+    return st.line_cells.where(~is_profile_missing(F.col("value")))
 
 
 def infer_column_types(st: StudyTables, enum_threshold: int = 20) -> DataFrame:
@@ -223,7 +223,7 @@ def infer_column_types(st: StudyTables, enum_threshold: int = 20) -> DataFrame:
         F.bool_and(as_number(v).isNotNull()).alias("all_num"),
         F.count_distinct(v).alias("nd"),
     )
-    cols = st.cells.select("file_id", "column_name").distinct()
+    cols = st.line_cells.select("file_id", "column_name").distinct()
     t = (
         F.when(F.col("n").isNull(), "string")
         .when(F.col("all_bool"), "boolean")
@@ -239,7 +239,7 @@ def infer_column_types(st: StudyTables, enum_threshold: int = 20) -> DataFrame:
 def top_values(st: StudyTables, k: int = 50) -> DataFrame:
     """Most frequent non-missing values per (file, column), ties by first appearance."""
     counts = present_cells(st).groupBy("file_id", "column_name", "value").agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.min("row_no").alias("first_row")
+        F.count(F.lit(1)).cast("long").alias("n"), F.min("line_no").alias("first_row")
     )
     w = Window.partitionBy("file_id", "column_name").orderBy(F.col("n").desc(), F.col("first_row"), F.col("value"))
     return (
@@ -257,7 +257,7 @@ def example_values(st: StudyTables, n: int = 5) -> DataFrame:
         .join(types.where(F.col("inferred_type") == "enum"), ["file_id", "column_name"], "left_semi")
         .select("file_id", "column_name", F.col("rank").alias("pos"), "value")
     )
-    distinct = present_cells(st).groupBy("file_id", "column_name", "value").agg(F.min("row_no").alias("first_row"))
+    distinct = present_cells(st).groupBy("file_id", "column_name", "value").agg(F.min("line_no").alias("first_row"))
     numeric = distinct.join(
         types.where(F.col("inferred_type").isin("integer", "float")), ["file_id", "column_name"], "left_semi"
     ).withColumn("x", F.col("value").try_cast("double"))
@@ -286,7 +286,7 @@ def example_values(st: StudyTables, n: int = 5) -> DataFrame:
 def subject_cardinality(st: StudyTables) -> DataFrame:
     """``single`` or ``multi`` per file, from its id column or else its row count."""
     id_pos = _first_header_match(st.headers, "subj|uid|guid", "id_pos")
-    rows = st.rows.join(id_pos, "file_id").select(
+    rows = st.data.join(id_pos, "file_id").select(
         "file_id", F.when(F.col("id_pos").isNotNull(), F.get("fields", F.col("id_pos"))).alias("sid")
     )
     stats = rows.groupBy("file_id").agg(
@@ -309,7 +309,7 @@ def form_names(st: StudyTables) -> DataFrame:
         F.transform("header", lambda h: F.regexp_replace(F.lower(h), "[ _]", "") == "formname"), F.lit(True)
     )
     h = st.headers.select("file_id", "name", F.when(fpos > 0, fpos - 1).cast("int").alias("fpos"))
-    first = st.rows.where(F.col("row_no") == 1).select("file_id", "fields")
+    first = st.data.groupBy("file_id").agg(F.min_by("fields", "line_no").alias("fields"))
     j = h.join(first, "file_id", "left")
     val = F.when(F.col("fpos").isNotNull(), F.get("fields", F.col("fpos")))
     use_col = F.coalesce(val != "", F.lit(False))

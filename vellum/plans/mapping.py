@@ -54,7 +54,7 @@ def rollup_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     st = StudyTables(t.study_lines, t.portal_entities)
     multi = P.subject_cardinality(st).where(F.col("cardinality") == "multi").select("file_id")
-    return M.rollup_file_contents(st.cells, multi, t.mapping_rules, t.value_translations)
+    return M.rollup_file_contents(st.line_cells, multi, t.mapping_rules, t.value_translations)
 
 
 def parse_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:

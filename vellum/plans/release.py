@@ -435,7 +435,7 @@ def update_release_from_staging(spark: SparkSession, tables_dir: str, label: str
     ).select(F.col("entity_id").alias("release_id"), F.col("n_keys").alias("n_fields"))
     st = StudyTables(t.study_lines, t.portal_entities)
     multi = P.subject_cardinality(st).where(F.col("cardinality") == "multi").select("file_id")
-    rolled = M.rollup_file_contents(st.cells, multi, t.mapping_rules, t.value_translations).groupBy(
+    rolled = M.rollup_file_contents(st.line_cells, multi, t.mapping_rules, t.value_translations).groupBy(
         F.col("file_id").alias("staged_id")
     ).agg(F.count(F.lit(1)).cast("int").alias("n_rollup_fields"))
     md5 = t.portal_entities.select("entity_id", "content_md5")

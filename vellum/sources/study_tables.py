@@ -50,21 +50,25 @@ def file_headers(lines: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Non-blank data lines with row_no (1, 2, ... in line_no order) and their split fields."""
+def parsed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Non-blank data lines with their split fields, keyed by line_no (not yet numbered)."""
     joined = lines.join(
         headers.select("file_id", "header_line_no", "delim", "header"), "file_id", "inner"
     ).where((F.col("line_no") != F.col("header_line_no")) & (trim_space_tab(F.col("line")) != ""))
-    numbered = number_within(joined, ["file_id"], "line_no", "row_no")
-    return numbered.withColumn("fields", split_fields(F.col("line"), F.col("delim")))
+    return joined.withColumn("fields", split_fields(F.col("line"), F.col("delim")))
 
 
-def cells_from(data: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Non-blank data lines with row_no (1, 2, ... in line_no order) and their split fields."""
+    return number_within(parsed_lines(lines, headers), ["file_id"], "line_no", "row_no")
+
+
+def cells_from(data: DataFrame, order_col: str = "row_no") -> DataFrame:
     return data.select(
-        "file_id", "row_no", "fields", F.posexplode("header").alias("pos", "column_name")
+        "file_id", order_col, "fields", F.posexplode("header").alias("pos", "column_name")
     ).select(
         "file_id",
-        "row_no",
+        order_col,
         (F.col("pos") + 1).cast("int").alias("col_no"),
         "column_name",
         F.coalesce(F.get(F.col("fields"), F.col("pos")), F.lit("")).alias("value"),
@@ -115,8 +119,12 @@ def study_table_quality(lines: DataFrame, entities: DataFrame) -> DataFrame:
 class StudyTables:
     """The parsed forms of the study-table lines, built once per job.
 
-    ``headers``: one row per file; ``rows``: one row per data line with its fields;
-    ``cells``: one row per data line and header column.
+    ``headers``: one row per file; ``rows``: one row per data line with its fields and
+    row_no; ``cells``: one row per data line and header column, with row_no.
+
+    Numbering rows costs three shuffles of the lines, so jobs that only count rows or need
+    their order use ``data`` and ``line_cells`` instead: the same rows and cells keyed by
+    line_no, which orders a file's rows exactly as row_no does.
     """
 
     def __init__(self, lines: DataFrame, entities: DataFrame):
@@ -124,7 +132,9 @@ class StudyTables:
         self.entities = entities
         self.distinct = distinct_lines(lines)
         self.headers = file_headers(self.distinct, entities)
-        self.rows = data_lines(self.distinct, self.headers)
+        self.data = parsed_lines(self.distinct, self.headers)
+        self.line_cells = cells_from(self.data, "line_no")
+        self.rows = number_within(self.data, ["file_id"], "line_no", "row_no")
         self.cells = cells_from(self.rows)
 
     def header_columns(self) -> DataFrame:
