@@ -20,8 +20,8 @@ ID_MISSING_TOKENS = ["", "NA", "N/A", "NULL", "nan", "None"]
 
 
 def trim_space_tab(col: Column) -> Column:
-    """Trim spaces and tabs (only those) from both ends."""
-    return F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
+    """Trim spaces and tabs (only those) from both ends, without a regular expression."""
+    return F.trim(col, F.lit(" \t"))
 
 
 def is_null_like(text: Column) -> Column:

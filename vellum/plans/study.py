@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import profiling as P
 from vellum.session import new_output_path
-from vellum.sources.study_tables import StudyTables, study_table_quality as quality_of
+from vellum.sources.study_tables import StudyTables, cells_from, study_table_quality as quality_of
 from vellum.sources.tables import Tables
 
 
@@ -34,25 +35,41 @@ def study_tables(spark: SparkSession, tables_dir: str) -> StudyTables:
     return StudyTables(t.study_lines, t.portal_entities)
 
 
+# Data rows per write chunk: a very large file is cut into chunks of this many rows, each
+# hashed to its own task, so no task holds a whole file and each writes few file folders.
+ROWS_PER_WRITE_CHUNK = 1 << 16
+
+
 def ingest_study_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every study table into long cells and store them partitioned by file.
 
-    The cells are range-partitioned on (file_id, row_no) before the write, so a very large
-    file is spread over many tasks and each task writes to few file folders. The per-file
-    counts of short and long lines are written beside the cells.
+    The lines are parsed once: the parsed rows are kept (memory, spilling to disk) while
+    the cells are written and the per-file counts of short and long lines are taken from
+    them. Cells are hash-partitioned on (file, chunk of row numbers) and sorted within each
+    task, which spreads a very large file over many tasks without a sampling pass.
     """
     t = Tables(spark, tables_dir)
     st = StudyTables(t.study_lines, t.portal_entities)
+    rows = st.rows.persist(StorageLevel.MEMORY_AND_DISK)
     path = new_output_path(spark, "cells")
+    chunk = F.floor(F.col("row_no") / F.lit(ROWS_PER_WRITE_CHUNK))
     (
-        st.cells.repartitionByRange("file_id", "row_no")
+        cells_from(rows)
+        .repartition(F.col("file_id"), chunk)
+        .sortWithinPartitions("file_id", "row_no", "col_no")
         .write.mode("errorifexists")
         .partitionBy("file_id")
         .parquet(path)
     )
-    quality_of(t.study_lines, t.portal_entities).select("file_id", "n_short", "n_long").write.parquet(
-        path + "-ragged"
+    n_fields, n_header = F.size("fields"), F.size("header")
+    ragged = rows.groupBy("file_id").agg(
+        F.count_if(n_fields < n_header).cast("long").alias("n_short"),
+        F.count_if(n_fields > n_header).cast("long").alias("n_long"),
     )
+    st.headers.select("file_id").join(ragged, "file_id", "left").select(
+        "file_id", F.coalesce("n_short", F.lit(0)).alias("n_short"), F.coalesce("n_long", F.lit(0)).alias("n_long")
+    ).write.parquet(path + "-ragged")
+    rows.unpersist()
     return spark.read.parquet(path).select(
         F.col("file_id").cast("long"), "row_no", "col_no", "column_name", "value"
     )
