@@ -32,6 +32,8 @@ BYTES = CHUNKS * CHUNK
 FARTHEST = 20
 # Classes per task that compares what meets under one key.
 BLOCK = 2048
+# Signatures per class that may be compared at the end; beyond that, more links are sought first.
+COMPARED = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, BYTES, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -182,8 +184,10 @@ class NearDuplicates:
         near = stored(near.select("a", "b"), "near-pairs")
         needed = near.select("a").union(near.select("b")).distinct().join(self.classes, F.col("a") == F.col("set"))
         needed = stored(needed.select("set", "first"), "near-sets")
+        # Without this, Spark would fill in the sets of all texts before it picks the few that are needed.
+        found = full_sets.asNondeterministic()("text")
         texts = self.texts.join(needed.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-        sets = texts.select(full_sets("text").alias("s")).select("s.*").groupBy("set").agg(F.first("shingles").alias("shingles"))
+        sets = texts.select(found.alias("s")).select("s.*").groupBy("set").agg(F.first("shingles").alias("shingles"))
         sets = stored(sets.join(needed.select("set"), "set", "left_semi"), "full-sets")
         both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         met = both.select("a", "b", ((F.octet_length("set_a") + F.octet_length("set_b")) / 8).cast("long").alias("sum"), shared("set_a", "set_b").alias("both"))
@@ -196,18 +200,20 @@ class NearDuplicates:
         met = keys.groupBy("key").agg(drawn.alias("drawn"), F.count(F.lit(1)).alias("n")).where("n > 1")
         members = stored(keys.join(met, "key").select("key", "set", F.col("drawn.set").alias("centre")), "meeting-classes")
         links = self.confirmed(members.where("set != centre").select(F.col("set").alias("a"), F.col("centre").alias("b")))
-        most = 16 * self.classes.count()
+        most, more = COMPARED * self.classes.count(), links
         for seed in range(1, 6):
             found = components(links)
             placed = members.select("key", "set").join(found.withColumnRenamed("node", "set"), "set", "left")
             placed = placed.withColumn("component", F.coalesce("component", "set"))
-            groups = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("set", F.lit(seed)).alias("draw"), "set")).alias("drawn"))
-            open_ = groups.groupBy("key").agg(F.max(F.struct("n", "component", "drawn")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
-            open_ = stored(open_.where("parts > 1").selectExpr("key", "n", "main.component as main", "main.drawn.set as centre", "n - main.n as minors"), "open-keys")
+            drawn = F.min(F.struct(F.xxhash64("set", "key", F.lit(seed)).alias("draw"), "set")).alias("drawn")
+            groups = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), drawn)
+            main = F.max(F.struct("n", "component", "drawn")).alias("main")
+            open_ = groups.groupBy("key").agg(main, F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+            open_ = stored(open_.selectExpr("key", "n", "main.component as main", "main.drawn.set as centre", "n - main.n as minors"), "open-keys")
             placed = placed.join(open_, "key")
             left = open_.agg(F.coalesce(F.sum(F.col("n") * F.col("minors")), F.lit(0))).first()[0]
-            if left <= most:
-                break
+            if left <= most or 100 * more.count() < links.count():
+                break  # little to compare, or the last links hardly connected more
             again = placed.where("component != main").select(F.col("set").alias("a"), F.col("centre").alias("b"))
             more = self.confirmed(again)
             links = links.union(more)
