@@ -9,30 +9,50 @@ merges are applied here, to all new pieces of a batch together.
 import heapq
 import json
 import re
+import sys
+import types
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# Distinct pieces that a worker remembers before it starts afresh.
+REMEMBERED = 500_000
+# Pieces that are prepared in one call.
+TOGETHER = 1000
+
+
+def remembered(name: str) -> dict[bytes, bytes]:
+    """A dictionary that a Python worker keeps for its later tasks.
+
+    Functions reach the workers by value, so the variables of this module start afresh with every
+    task. What should outlast a task has to hang on the worker's own modules.
+    """
+    memory = sys.modules.setdefault("vellum_worker_memory", types.ModuleType("vellum_worker_memory"))
+    return memory.__dict__.setdefault(name, {})
 
 
 class Merges:
-    """Vocabulary and merge ranks of a BPE tokenizer with word ends."""
+    """Vocabulary and merge ranks of a byte-level BPE tokenizer with word ends."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         spec = json.loads(definition)
-        self.vocab = spec["model"]["vocab"]
-        self.end = spec["model"]["end_of_word_suffix"] or ""
+        vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.ranks = {(self.vocab[a], self.vocab[b]): r for r, (a, b) in enumerate(pairs)}
-        self.merged = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs]
+        self.merged = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
+        keys = np.array([a << 32 | b for a, b, _ in self.merged], np.int64)
+        self.ranks = np.argsort(keys, kind="stable")
+        self.keys = keys[self.ranks]
+        # Ids of single letters by code point, within a word and at its end.
+        letters = [t for t in vocab if len(t) == 1]
+        self.inside, self.last = (np.zeros(max(map(ord, letters)) + 1, np.int64) for _ in range(2))
+        for t in letters:
+            self.inside[ord(t)], self.last[ord(t)] = vocab[t], vocab[t + end]
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         longest = sorted(self.specials, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, longest)) + ")") if longest else None
@@ -40,73 +60,111 @@ class Merges:
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
         self.pre_tokenize = library.pre_tokenizer.pre_tokenize_str
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of pre-tokenised words.
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of symbols, -1 for those without a merge."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], -1)
 
-        All words lie one after another in a linked list of symbols. An index maps every pair
-        that has a merge to all its positions. The active ranks are applied in ascending order,
-        each at all its positions from left to right, and only the neighbours of merged symbols
-        enter the index anew.
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pre-tokenised words, one word after another, and the number of each word's ids.
+
+        All words lie one after another in a linked list of symbols. An index maps the rank of
+        every pair that has a merge to all its positions. The active ranks are applied in
+        ascending order, each at all its positions, and only pairs with a merged symbol enter
+        the index anew.
         """
-        symbols, after, before, starts = [], [], [], []
-        for word in words:
-            starts.append(len(symbols))
-            for i, letter in enumerate(word):
-                symbols.append(self.vocab[letter + self.end if i == len(word) - 1 else letter])
-                before.append(len(symbols) - 2 if i else -1)
-                after.append(len(symbols) if i < len(word) - 1 else -1)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        symbols = self.inside[letters]
+        symbols[ends - 1] = self.last[letters[ends - 1]]
+        after, before = np.arange(1, len(letters) + 1), np.arange(-1, len(letters) - 1)
+        after[ends - 1], before[ends - lengths] = -1, -1
         positions = defaultdict(list)
-        for p, q in enumerate(after):
-            if q >= 0 and (rank := self.ranks.get((symbols[p], symbols[q]))) is not None:
-                positions[rank].append(p)
-        active = list(positions)
+
+        def enter(at: np.ndarray) -> list[int]:
+            """Index the pairs that begin at some positions; returns ranks that weren't active."""
+            at = at[at >= 0]
+            at = at[after[at] >= 0]
+            ranks = self.rank(symbols[at], symbols[after[at]])
+            at, ranks = at[ranks >= 0], ranks[ranks >= 0]
+            if not len(at):
+                return []
+            order = np.argsort(ranks, kind="stable")
+            at, ranks = at[order], ranks[order]
+            starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+            fresh = [rank for rank in ranks[starts].tolist() if rank not in positions]
+            for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)], strict=True):
+                positions[rank].append(at[start:end])
+            return fresh
+
+        active = enter(np.arange(len(letters)))
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
             left, right, joined = self.merged[rank]
-            for p in sorted(positions.pop(rank)):
-                q = after[p]
-                if symbols[p] != left or q < 0 or symbols[q] != right:
-                    continue  # an earlier merge took one of the two
-                symbols[p], symbols[q], after[p] = joined, -1, after[q]
-                if after[q] >= 0:
-                    before[after[q]] = p
-                for a, b in ((before[p], p), (p, after[p])):
-                    if a >= 0 and b >= 0 and (new := self.ranks.get((symbols[a], symbols[b]))) is not None:
-                        if new not in positions:
-                            heapq.heappush(active, new)
-                        positions[new].append(a)
-        out = []
-        for start in starts:
-            ids, p = [], start
-            while p >= 0:
-                ids.append(symbols[p])
-                p = after[p]
-            out.append(ids)
-        return out
+            at = np.unique(np.concatenate(positions.pop(rank)))
+            at = at[(symbols[at] == left) & (after[at] >= 0)]  # earlier merges took some
+            at = at[symbols[after[at]] == right]
+            if left == right:  # in a run of one symbol, pairs overlap: from the left, every second one counts
+                taken = set()
+                at = np.array([p for p, q in zip(at.tolist(), after[at].tolist(), strict=True) if p not in taken and not taken.add(q)], np.int64)
+            gone = after[at]
+            symbols[at], symbols[gone], after[at] = joined, -1, after[gone]
+            following = after[at]
+            before[following[following >= 0]] = at[following >= 0]
+            for new in enter(np.concatenate([before[at], at])):
+                heapq.heappush(active, new)
+        alive = symbols >= 0
+        return symbols[alive], np.bincount(np.repeat(np.arange(len(words)), lengths)[alive], minlength=len(words))
+
+    def encode_plain(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces without white space and special tokens."""
+        known, word, owner = {}, [], []
+        # Rare kinds of white space within a piece would be taken for the space between two.
+        alone = {i for i, piece in enumerate(pieces) if piece.split() != [piece]}
+        plain = [i for i in range(len(pieces)) if i not in alone]
+        for group in [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)] + [[i] for i in alone]:
+            text = self.normalize(" ".join([pieces[i] for i in group]))
+            found = self.pre_tokenize(text)
+            word.append(np.array([known.setdefault(w, len(known)) for w, _ in found], np.int64))
+            spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32) if len(group) > 1 else []
+            owner.append(np.array(group)[np.searchsorted(spaces, np.array([place[0] for _, place in found], np.int64))])
+        if not known:
+            return [b""] * len(pieces)
+        ids, counts = self.encode_words(list(known))
+        word, owner = np.concatenate(word), np.concatenate(owner)
+        order = np.argsort(owner, kind="stable")
+        word, owner = word[order], owner[order]
+        each = counts[word]
+        source = np.repeat((np.cumsum(counts) - counts)[word] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        out = ids[source].astype("<u4").tobytes()
+        ends = np.cumsum(np.bincount(owner, each, len(pieces))).astype(np.int64) * 4
+        return [out[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of pieces without white space."""
-        parts, words = [], {}
-        for piece in pieces:
-            own = []
-            for text in self.special.split(piece.decode()) if self.special else [piece.decode()]:
-                if text in self.specials:
-                    own.append(self.specials[text])
-                elif text:
-                    own += [words.setdefault(w, w) for w, _ in self.pre_tokenize(self.normalize(text)) if w]
-            parts.append(own)
-        ids = dict(zip(words, self.encode_words(list(words)), strict=True))
-        return [np.array([i for x in own for i in (ids[x] if isinstance(x, str) else (x,))], "<u4").tobytes() for own in parts]
-
-
-def encode_each(texts: pa.Array, known: dict[bytes, bytes], encode_pieces) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of pieces without ASCII white space."""
+        texts = [p.decode() for p in pieces]
+        if not self.special or not self.special.search(" ".join(texts)):
+            return self.encode_plain(texts)
+        parts = [[x for x in self.special.split(t) if x] for t in texts]
+        ids = iter(self.encode_plain([x for part in parts for x in part if x not in self.specials]))
+        return [b"".join(self.specials[x].to_bytes(4, "little") if x in self.specials else next(ids) for x in part) for part in parts]
+
+
+def encode_each(texts: pa.Array, known: dict[bytes, bytes], encode_pieces: Callable[[list[bytes]], list[bytes]]) -> Iterator[bytes]:
     """Ids of each text (null: empty) from its pieces; ``known`` gets what wasn't met before."""
-    cut = [(t.as_buffer().to_pybytes() if t.is_valid else b"").split() for t in texts]
-    if new := list({piece for pieces in cut for piece in pieces if piece not in known}):
-        known.update(zip(new, encode_pieces(new), strict=True))
-    for pieces in cut:
-        yield b"".join(map(known.__getitem__, pieces))
+    if len(known) > REMEMBERED:
+        known.clear()
+    new = set()
+    for text in texts:
+        if text.is_valid:
+            new.update(set(text.as_buffer().to_pybytes().split()).difference(known))
+    new = list(new)
+    known.update(zip(new, encode_pieces(new), strict=True))
+    for text in texts:
+        yield b"".join(map(known.__getitem__, text.as_buffer().to_pybytes().split())) if text.is_valid else b""
 
 
 def encode(text: Column, definition: str) -> Column:
@@ -119,10 +177,8 @@ def encode(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merges, known = Merges(definition), {}
+        merges, known = Merges(definition), remembered(f"ids {hash(definition)}")
         for texts in batches:
-            if len(known) > REMEMBERED:
-                known.clear()
             yield pa.array(encode_each(texts, known, merges.encode_pieces), pa.binary())
 
     return ids(text.cast("binary"))
