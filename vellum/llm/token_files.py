@@ -11,17 +11,18 @@ a slot of its own in 0..n-1; the slot holds a fingerprint of the key and the doc
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.llm.bpe import REMEMBERED, encode_each
+from vellum.llm.bpe import TOGETHER, encode_each, remembered
 from vellum.llm.stored import partitions, stored
 from vellum.session import new_output_path
 
@@ -87,6 +88,39 @@ def fingerprint(keys: np.ndarray) -> np.ndarray:
     return ((keys * MIX) >> np.uint64(32)).astype(np.uint32)
 
 
+def piece_encoder(definition: str, width: int) -> Callable[[list[bytes]], list[bytes]]:
+    """A function that encodes pieces without white space with the tokenizers library.
+
+    Many pieces go into one call, with a symbol between them that has an id of its own; pieces
+    that hold the symbol go alone.
+    """
+    tokenizer = tokenizers.Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, f"<u{width}") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    symbol = next((x for x in "\u2605\u2665\u2728\u00b6\u00a7" if len(ids([x])[0]) == 1), None)
+
+    def encode(pieces: list[bytes]) -> list[bytes]:
+        texts = [p.decode() for p in pieces]
+        out = [b""] * len(texts)
+        alone = [i for i, t in enumerate(texts) if symbol is None or symbol in t]
+        for i, found in zip(alone, ids([texts[i] for i in alone]), strict=True):
+            out[i] = found.tobytes()
+        rest = [i for i, t in enumerate(texts) if symbol is not None and symbol not in t]
+        groups = [rest[i : i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
+        for group, found in zip(groups, ids([f" {symbol} ".join(texts[i] for i in group) for group in groups]), strict=True):
+            marks = np.flatnonzero(found == ids([symbol])[0][0])
+            raw, ends = found.tobytes(), [*(marks * width).tolist(), len(found) * width]
+            for i, start, end in zip(group, [0, *(e + width for e in ends[:-1])], ends, strict=True):
+                out[i] = raw[start:end]
+        return out
+
+    return encode
+
+
 def write_token_files(documents: DataFrame, definition: str, end_id: int, key: str = "doc_id", text: str = "text") -> TokenFiles:
     """Encode every whole text with the tokenizers library and write files and index.
 
@@ -96,20 +130,13 @@ def write_token_files(documents: DataFrame, definition: str, end_id: int, key: s
     encoded in pieces, each distinct piece once per task. A task that is run again writes files
     under new names; only those that its committed result names are used.
     """
-    from tokenizers import Tokenizer
-
-    width = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
+    width = 2 if tokenizers.Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
     path = new_output_path(documents.sparkSession, "token-files")
     end = np.array([end_id], f"<u{width}").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = Tokenizer.from_str(definition), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_pieces(pieces: list[bytes]) -> list[bytes]:
-            encoded = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-            return [np.array(e.ids, f"<u{width}").tobytes() for e in encoded]
+        known = remembered(f"ids of {width} bytes {hash(definition)}")
+        encode_pieces = piece_encoder(definition, width)
 
         store, folder = _open(path)
         store.create_dir(folder)
@@ -117,8 +144,6 @@ def write_token_files(documents: DataFrame, definition: str, end_id: int, key: s
         keys, ends, total = [], [], 0
         with store.open_output_stream(f"{folder}/{name}.ids") as out:
             for batch in batches:
-                if len(known) > REMEMBERED:
-                    known.clear()
                 keys.append(batch.column(0).to_numpy())
                 for ids in encode_each(batch.column(1), known, encode_pieces):
                     out.write(ids + end)
