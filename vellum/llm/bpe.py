@@ -7,6 +7,7 @@ merges are applied here, to all new pieces of a batch together.
 """
 
 import heapq
+import itertools
 import json
 import re
 import sys
@@ -20,7 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+# Texts that are looked at together.
+TEXTS = 1000
 # Pieces that are prepared in one call.
 TOGETHER = 1000
 
@@ -155,16 +158,26 @@ class Merges:
 
 def encode_each(texts: pa.Array, known: dict[bytes, bytes], encode_pieces: Callable[[list[bytes]], list[bytes]]) -> Iterator[bytes]:
     """Ids of each text (null: empty) from its pieces; ``known`` gets what wasn't met before."""
-    if len(known) > REMEMBERED:
-        known.clear()
-    new = set()
-    for text in texts:
-        if text.is_valid:
-            new.update(set(text.as_buffer().to_pybytes().split()).difference(known))
-    new = list(new)
-    known.update(zip(new, encode_pieces(new), strict=True))
-    for text in texts:
-        yield b"".join(map(known.__getitem__, text.as_buffer().to_pybytes().split())) if text.is_valid else b""
+    for start in range(0, len(texts), TEXTS):
+        part = texts.slice(start, TEXTS)
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = set()
+        for text in part:
+            if text.is_valid:
+                new.update(set(text.as_buffer().to_pybytes().split()).difference(known))
+        new = list(new)
+        known.update(zip(new, encode_pieces(new), strict=True))
+        for text in part:
+            yield b"".join(map(known.__getitem__, text.as_buffer().to_pybytes().split())) if text.is_valid else b""
+
+
+def in_parts(values: Iterator, kind: pa.DataType) -> pa.Array:
+    """An array from an iterator, holding few values as Python objects at a time."""
+    parts = [pa.array([], kind)]
+    while part := list(itertools.islice(values, TEXTS)):
+        parts.append(pa.array(part, kind))
+    return pa.concat_arrays(parts)
 
 
 def encode(text: Column, definition: str) -> Column:
@@ -179,7 +192,7 @@ def encode(text: Column, definition: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges, known = Merges(definition), remembered(f"ids {hash(definition)}")
         for texts in batches:
-            yield pa.array(encode_each(texts, known, merges.encode_pieces), pa.binary())
+            yield in_parts(encode_each(texts, known, merges.encode_pieces), pa.binary())
 
     return ids(text.cast("binary"))
 
@@ -197,6 +210,6 @@ def decode(ids: Column, definition: str) -> Column:
         tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         for batch in batches:
             rows = (np.frombuffer(x.as_buffer() if x.is_valid else b"", "<u4").tolist() for x in batch)
-            yield pa.array((" ".join([tokens[i] for i in row if i in tokens]) for row in rows), pa.string())
+            yield in_parts((" ".join([tokens[i] for i in row if i in tokens]) for row in rows), pa.string())
 
     return text(ids)
