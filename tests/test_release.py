@@ -170,12 +170,12 @@ def test_harmonize_catalogue_shapes(spark):
     recs = spark.createDataFrame(
         [
             ('{"id": "7", "code": "ds-7", "catalogue": {"title": "A", "creator": {"creatorName": ["x", "y"]}, "keyword": ["k1"], '
-             '"disease": [{"text": "C9orf72-ALS"}, {"text": "amyotrophic lateral sclerosis"}]}, "collections": [{"name": " ALS Knowledge Portal", "code": ""}]}',),
+             '"disease": [{"text": "C9orf72-ALS"}, {"text": "amyotrophic lateral sclerosis"}]}, "collections": [{"name": " Northlake Data Commons", "code": ""}]}',),
             ('{"id": "8", "catalogue": {"creator": {"creatorName": "z"}, "keyword": "a, b ,", "studyType": "obs, trial"}, "collections": []}',),
         ],
         "record string",
     )
-    rows = {r.sameAs: r for r in CU.harmonize_catalogue(recs, {"als knowledge portal": "KP"}, "p:", "u/", "S").collect()}
+    rows = {r.sameAs: r for r in CU.harmonize_catalogue(recs, {"northlake data commons": "KP"}, "p:", "u/", "S").collect()}
     a, b = rows["p:7"], rows["p:8"]
     assert a.creator == ["x", "y"] and a.keywords == ["k1"] and a.collection == ["KP"]
     assert a.disease == ["ALS"] and a.diseaseSubtype == ["C9orf72", "Unknown"]

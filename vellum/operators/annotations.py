@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.functions.checks import integer_text
 from vellum.functions.jsonvalue import value_json
 from vellum.functions.missing import is_blank_value, is_null_like
 from vellum.operators.rules import checked_broadcast, class_fields
@@ -85,7 +86,7 @@ def conform_values(ann: DataFrame, fields: DataFrame | None, class_col: str = "c
     to_num = numeric_field & ~F.col("is_list") & (t0 == "string") & v0.rlike(DOTTED_DIGITS)
     return a.withColumn(
         "vals",
-        F.when(to_int, F.array(v0.try_cast("decimal(38,0)").cast("string")))
+        F.when(to_int, F.array(integer_text(v0)))
         .when(to_num, F.array(_number_text(v0)))
         .otherwise(F.col("vals")),
     ).withColumn(

@@ -36,10 +36,10 @@ def stem_of(name: Column) -> Column:
 
 def pascal_case(text: Column) -> Column:
     words = F.split(F.trim(F.regexp_replace(text, r"[^A-Za-z0-9]+", " ")), " ")
-    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 20))), "")
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, F.lit(2), F.length(w)))), "")
 
 
-def match_form_classes(views: DataFrame, classes: DataFrame, threshold: float = 0.92, nearest_floor: float = 0.5) -> DataFrame:
+def match_form_classes(views: DataFrame, classes: DataFrame, threshold: float = 0.92, nearest_floor: float = 0.001) -> DataFrame:
     """Link each view to a class: exact, then case-free, then stem, then similarity >= threshold.
 
     ``views``: view_name. ``classes``: class_name. Unmatched views report the nearest class

@@ -119,17 +119,20 @@ def _resolve_forms(files: DataFrame, forms: DataFrame) -> DataFrame:
 
     ``files``: entity_id, project_id, name. ``forms``: form_name, fkey. Containment is
     found without pairing every file with every form: both sides are blocked on their
-    keys' first four characters occurring in the file key.
+    keys' first four characters (or the whole key, if shorter) occurring in the file key. A file
+    without a form stands for itself, under its own key.
     """
     fk = files.withColumn("key", form_key(F.col("name")))
     equal = fk.join(forms, fk.key == forms.fkey).select("entity_id", "form_name", F.lit(1).alias("how"))
-    grams = fk.select("entity_id", "key", F.explode(F.sequence(F.lit(1), F.greatest(F.length("key") - 3, F.lit(1)))).alias("i")).select(
-        "entity_id", "key", F.substring("key", F.col("i"), 4).alias("g")
+    grams = fk.select("entity_id", "key", F.explode(F.sequence(F.lit(1), F.greatest(F.length("key"), F.lit(1)))).alias("i")).select(
+        "entity_id", "key", F.explode(F.array(*[F.substring("key", F.col("i"), F.lit(n)) for n in range(1, 5)])).alias("g")
     ).distinct()
     fg = forms.where(F.length("fkey") > 0).select("form_name", "fkey", F.substring("fkey", 1, 4).alias("g"))
     contains = grams.join(fg, "g").where(F.col("key").contains(F.col("fkey"))).select("entity_id", "form_name", F.lit(2).alias("how"))
     best = equal.unionByName(contains).groupBy("entity_id").agg(F.min(F.struct("how", "form_name")).alias("b"))
-    return files.join(best, "entity_id", "left").select("entity_id", "project_id", "name", F.col("b.form_name").alias("form_name"))
+    return files.join(best, "entity_id", "left").select(
+        "entity_id", "project_id", "name", F.coalesce(F.col("b.form_name"), F.nullif(form_key(F.col("name")), F.lit("")), F.col("name")).alias("form_name")
+    )
 
 
 def reconcile_three_way(entities: DataFrame, local: DataFrame | None = None) -> DataFrame:

@@ -186,24 +186,24 @@ def upsert_catalog_annotations(spark: SparkSession, tables_dir: str, state_dir:
     """Patch accepted deltas into the catalog and write the next catalog state.
 
     With ``state_dir`` the job is restartable: each run reads the last committed snapshot
-    (if any) as its base, skips deltas already recorded as applied, writes a new snapshot
-    to a fresh folder, then records the applied delta ids and the snapshot path. A run
+    (if any) as its base, skips the deltas that committed snapshots applied, writes a new
+    snapshot to a fresh folder, then records the snapshot's path. A run
     stopped before its commit leaves only an unreferenced folder behind, so running it
     again gives the same result. Without ``state_dir`` a fresh state folder is used.
     """
     t = Tables(spark, tables_dir)
     state = state_dir or new_output_path(spark, "catalog-state")
-    applied_path = os.path.join(state, "applied")
     commits_path = os.path.join(state, "commits")
     ents = t.portal_entities
     base = ents
     applied = None
     try:
         commits = spark.read.parquet(commits_path)
-        last = commits.orderBy(F.col("run").desc()).first()
-        if last is not None:
-            base = spark.read.parquet(last["snapshot"])
-            applied = spark.read.parquet(applied_path)
+        runs = commits.orderBy("committed_on").collect()  # one row per run
+        if runs:
+            base = spark.read.parquet(runs[-1]["snapshot"]).drop("changed", "applied_delta_ids")
+            done = spark.read.parquet(*[r["snapshot"] for r in runs])
+            applied = done.select(F.explode("applied_delta_ids").alias("delta_id")).distinct()
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
@@ -216,11 +216,11 @@ def upsert_catalog_annotations(spark: SparkSession, tables_dir: str, state_dir:
     full = base.drop("annotations").join(patched, "entity_id")
     full.write.parquet(snapshot)
     written = spark.read.parquet(snapshot)
-    written.select("entity_id", F.explode("applied_delta_ids").alias("delta_id")).write.mode("append").parquet(applied_path)
     written.groupBy(F.when(F.col("changed"), "changed").otherwise("unchanged").alias("status")).count().write.parquet(
         os.path.join(state, f"outcomes-{run}")
     )
-    spark.createDataFrame([(run, snapshot)], "run string, snapshot string").write.mode("append").parquet(commits_path)
+    commit = spark.createDataFrame([(run, snapshot)], "run string, snapshot string").withColumn("committed_on", F.current_timestamp())
+    commit.write.mode("append").parquet(commits_path)
     return written.select("entity_id", "annotations", "changed")
 
 

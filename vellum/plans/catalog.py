@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.operators import hierarchy as H
@@ -142,16 +142,16 @@ def prune_versions(spark: SparkSession, tables_dir: str, dataset_id: int | None
 
 
 def merge_version_histories(spark: SparkSession, tables_dir: str, pairs: DataFrame | None = None) -> DataFrame:
-    """Interleave sibling histories. Default pairs: consecutive files with versions in one folder."""
+    """Interleave sibling histories. Default pairs: the first and second file with versions in each folder, the third and fourth, and so on."""
     t = Tables(spark, tables_dir)
     if pairs is None:
         files = t.portal_entities.where(F.col("kind") == "file").select("entity_id", "parent_id")
         with_versions = files.join(t.file_versions.select("entity_id").distinct(), "entity_id", "left_semi")
-        nxt = with_versions.select(F.col("entity_id").alias("second_id"), "parent_id")
-        cand = with_versions.join(nxt, "parent_id").where(F.col("second_id") > F.col("entity_id"))
-        pairs = cand.groupBy(F.col("entity_id").alias("first_id")).agg(F.min("second_id").alias("second_id"))
-        taken = pairs.select(F.col("second_id").alias("first_id"))
-        pairs = pairs.join(taken, "first_id", "left_anti")
+        in_folder = Window.partitionBy("parent_id").orderBy("entity_id")
+        numbered = with_versions.select(
+            F.col("entity_id").alias("first_id"), F.lead("entity_id").over(in_folder).alias("second_id"), F.row_number().over(in_folder).alias("n")
+        )
+        pairs = numbered.where("n % 2 = 1 and second_id is not null").drop("n")
     return VS.merge_version_histories(t.file_versions, pairs)
 
 
