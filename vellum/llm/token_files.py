@@ -10,6 +10,7 @@ The index has one row per bucket of keys. A bucket's minimal perfect hash gives
 a slot of its own in 0..n-1; the slot holds a fingerprint of the key and the document's place.
 """
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -94,6 +95,7 @@ def piece_encoder(definition: str, width: int) -> Callable[[list[bytes]], list[b
     Many pieces go into one call, with a symbol between them that has an id of its own; pieces
     that hold the symbol go alone.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core; more threads only take memory
     tokenizer = tokenizers.Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
