@@ -79,7 +79,7 @@ def test_reconcile_three_way(entities):
     got = {(r.form_name, r.status) for r in R.reconcile_three_way(ents).collect()}
     assert ("Vital Signs", "matched") in got
     assert ("Labs_2", "no_staging") in got
-    assert (None, "new_only") in got
+    assert ("questionnaire", "new_only") in got
 
 
 def test_verify_release_lists_each_issue(spark, entities):
