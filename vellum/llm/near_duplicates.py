@@ -9,11 +9,12 @@ signature, then by the full sets.
 
 Large groups of copies never turn into all their pairs. Equal sets are one class from the start.
 Classes that meet under a key are first compared with one of them, drawn at random; where the
-links found so far already connect all that meet, nothing is left to do. Only classes that meet
-and aren't connected yet are compared with each other.
+links found so far already connect all that meet, nothing is left to do. Classes that meet and
+aren't connected yet form neighbourhoods: chains of near signatures. Each is compared on full sets,
+block by block; a task gives only the links that connect something new.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ BYTES = CHUNKS * CHUNK
 FARTHEST = 20
 # Classes per task that compares what meets under one key.
 BLOCK = 2048
+# Classes and shingles per block of a neighbourhood; a task holds two blocks.
+CLASSES_PER_BLOCK, SHINGLES_PER_BLOCK = 256, 1 << 21
 # Signatures per class that may be compared at the end; beyond that, more links are sought first.
 COMPARED = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -112,15 +115,27 @@ def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(sets)], names=["key", "set"])
 
 
-def first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The first chunk and left-out byte under which pairs of signatures meet, as in the upper part of a key."""
-    same = (a == b).reshape(-1, CHUNKS, CHUNK)
-    chunk = (same.sum(2) >= CHUNK - 1).argmax(1)
-    return chunk * CHUNK + same[np.arange(len(same)), chunk].argmin(1)
+def connecting(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Which of the pairs connect what wasn't connected before. ``labels`` names each row's group and follows."""
+
+    def root(i: int) -> int:
+        while labels[i] != i:
+            i = labels[i]
+        return i
+
+    kept = []
+    for n in np.flatnonzero(labels[a] != labels[b]):
+        x, y = root(a[n]), root(b[n])
+        if x != y:
+            labels[max(x, y)] = min(x, y)
+            kept.append(n)
+    while kept and (labels[labels] != labels).any():
+        labels[:] = labels[labels]
+    return kept
 
 
 def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that meet under a key, aren't connected and have near signatures, each pair under one key only.
+    """Pairs that meet under a key and have near signatures, as many as connect all such pairs.
 
     Rows come sorted by key and share; ``own`` marks those that this share compares with all others.
     """
@@ -129,6 +144,7 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, share, sets, component = (rows[c].to_numpy() for c in ("key", "share", "set", "component"))
         own, minor = (rows[c].to_numpy(zero_copy_only=False) for c in ("own", "minor"))
         marks = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, BYTES)
+        labels = np.arange(len(key))
         edges = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (share[1:] != share[:-1]), True])
         for start in range(0, len(edges) - 1, 4096):
             # All groups of this stretch at once: the row k places further, while it is in the same group.
@@ -139,14 +155,13 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans = (end - begin)[fits] - k
                 i = np.repeat(begin[fits] - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
                 j = i + k
-                open_ = (component[i] != component[j]) & (sets[i] != sets[j])
+                open_ = (component[i] != component[j]) & (labels[i] != labels[j])
                 once = np.where(minor[i] & minor[j], np.where(sets[i] < sets[j], own[i], own[j]), minor[i] | minor[j])
                 i, j = i[open_ & once], j[open_ & once]
                 near = (marks[i] != marks[j]).sum(1) <= FARTHEST
                 i, j = i[near], j[near]
-                here = first_meeting(marks[i], marks[j]) == key[i] >> 8 * (CHUNK - 1)
-                if here.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(sets[i[here]]), pa.array(sets[j[here]])], names=["a", "b"])
+                if kept := connecting(labels, i, j):
+                    yield pa.RecordBatch.from_arrays([pa.array(sets[i[kept]]), pa.array(sets[j[kept]])], names=["a", "b"])
 
     held = None
     for batch in batches:
@@ -161,6 +176,38 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compare(held)
 
 
+def links_between_blocks(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that compares the full sets of block ``x`` with those of block ``y``.
+
+    It gives links that connect all similar sets, but no more than that takes.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets, block = rows["set"].to_numpy(), rows["block"].to_numpy()
+        _, first, group = np.unique(rows["component"].to_numpy(), return_index=True, return_inverse=True)
+        labels = first[group]
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
+        sizes = np.array([len(x) for x in shingles])
+        left, right = (np.flatnonzero(block == rows[c][0].as_py()) for c in ("x", "y"))
+        found = [np.zeros((2, 0), np.int64)]
+        if len(left) and len(right):
+            values = np.concatenate([shingles[i] for i in right])
+            order = np.argsort(values)
+            values, owner = values[order], np.repeat(right, sizes[right])[order]
+            for i in left:
+                begin, end = (np.searchsorted(values, shingles[i], side) for side in ("left", "right"))
+                spans = end - begin
+                at = np.repeat(begin - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
+                both = np.bincount(owner[at], minlength=len(sets))
+                similar = np.flatnonzero(100 * both >= percent * (sizes[i] + sizes - both))
+                kept = connecting(labels, np.full(len(similar), i), similar)
+                found.append(np.stack([np.full(len(kept), sets[i]), sets[similar[kept]]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
 class NearDuplicates:
     """Links and components of near-duplicate texts among ``documents`` (columns ``key`` and ``text``)."""
 
@@ -169,7 +216,16 @@ class NearDuplicates:
         self.texts = documents.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text"))
         self.documents = stored(self.texts.select("id", describe("text").alias("d")).select("id", "d.*"), "shingled")
         some = self.documents.where("set is not null").groupBy("set")
-        self.classes = stored(some.agg(F.min("id").alias("first"), F.first("signature").alias("signature")), "shingle-classes")
+        self.classes = stored(some.agg(F.min("id").alias("first"), F.first("signature").alias("signature"), F.first("size").alias("size")), "shingle-classes")
+
+    def sets_of(self, classes: DataFrame) -> DataFrame:
+        """(set, shingles): the full sets of classes, taken from the first text of each."""
+        needed = stored(classes.select("set").distinct().join(self.classes, "set").select("set", "first"), "near-sets")
+        # Without this, Spark would fill in the sets of all texts before it picks the few that are needed.
+        found = full_sets.asNondeterministic()("text")
+        texts = self.texts.join(needed.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+        sets = texts.select(found.alias("s")).select("s.*").groupBy("set").agg(F.first("shingles").alias("shingles"))
+        return stored(sets.join(needed.select("set"), "set", "left_semi"), "full-sets")
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of classes whose full sets are similar enough."""
@@ -182,17 +238,23 @@ class NearDuplicates:
             .where(distance("mark_a", "mark_b") <= FARTHEST)
         )
         near = stored(near.select("a", "b"), "near-pairs")
-        needed = near.select("a").union(near.select("b")).distinct().join(self.classes, F.col("a") == F.col("set"))
-        needed = stored(needed.select("set", "first"), "near-sets")
-        # Without this, Spark would fill in the sets of all texts before it picks the few that are needed.
-        found = full_sets.asNondeterministic()("text")
-        texts = self.texts.join(needed.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-        sets = texts.select(found.alias("s")).select("s.*").groupBy("set").agg(F.first("shingles").alias("shingles"))
-        sets = stored(sets.join(needed.select("set"), "set", "left_semi"), "full-sets")
+        sets = self.sets_of(near.select(F.col("a").alias("set")).union(near.select("b")))
         both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         met = both.select("a", "b", ((F.octet_length("set_a") + F.octet_length("set_b")) / 8).cast("long").alias("sum"), shared("set_a", "set_b").alias("both"))
         return stored(met.where(100 * F.col("both") >= self.percent * (F.col("sum") - F.col("both"))).select("a", "b"), "duplicate-links")
 
+    def settled(self, pairs: DataFrame, found: DataFrame) -> DataFrame:
+        """Links that connect the similar sets among classes that chains of ``pairs`` join; ``found`` are components so far."""
+        near = components(pairs).select(F.col("node").alias("set"), F.col("component").alias("near"))
+        near = near.join(self.classes.select("set", "size"), "set").join(found.withColumnRenamed("node", "set"), "set", "left")
+        near = stored(near.withColumn("component", F.coalesce("component", "set")), "neighbourhoods")
+        blocks = F.greatest(F.ceil(F.count(F.lit(1)) / CLASSES_PER_BLOCK), F.ceil(F.sum("size") / SHINGLES_PER_BLOCK))
+        near = near.join(near.groupBy("near").agg(blocks.alias("blocks")), "near").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+        dealt = near.join(self.sets_of(near), "set").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        dealt = dealt.select("near", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "set", "component", "shingles")
+        links = dealt.groupBy("near", "x", "y").applyInArrow(links_between_blocks(self.percent), "a long, b long")
+        return stored(links, "neighbour-links")
+
     def components(self) -> DataFrame:
         """(set, component) for classes that have links."""
         keys = self.classes.select("set", "signature").mapInArrow(keys_of, "key long, set long")
@@ -223,7 +285,7 @@ class NearDuplicates:
         dealt = placed.select("key", "set", "component", minor.alias("minor"), own.alias("home"), F.explode(F.when(minor, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(own))).alias("share"))
         marked = dealt.withColumn("own", F.col("home") == F.col("share")).drop("home").join(self.classes.select("set", "signature"), "set")
         ordered = marked.repartition(partitions(marked), "key", "share").sortWithinPartitions("key", "share")
-        rest = self.confirmed(ordered.mapInArrow(meetings, "a long, b long"))
+        rest = self.settled(stored(ordered.mapInArrow(meetings, "a long, b long"), "near-signatures"), found)
         return components(links.union(rest)).withColumnRenamed("node", "set")
 
     def result(self) -> DataFrame:
