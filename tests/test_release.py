@@ -151,36 +151,42 @@ def test_form_classes_and_enums(spark):
 def test_backfill_fills_in_order(spark, entities):
     ents = entities(
         [
-            (1, "file", "f.csv", None, None, None, '{"viewName": ["Vitals"], "assessmentType": ["ALSFRS"], "dataType": ["Tabular"], "keywords": [""], "studyPhase": ["screening"]}'),
-            (2, "file", "g.csv", None, None, None, '{"title": "G", "license": "CC", "keywords": ["k"], "assessmentType": ["ECAS"]}'),
+            (1, "file", "f.csv", None, None, None, '{"viewName": ["Vitals"], "dataType": ["Tabular"], "disease": "ALS", "keywords": [""]}'),
+            (2, "file", "g.csv", None, None, None, '{"title": "G", "keywords": ["k"], "fileFormat": "CSV"}'),
+            (3, "file", "h", None, None, None, None),
         ]
     )
-    terms = spark.createDataFrame([("C", "assessmentType", "ALSFRS", "Functional rating")], "class_name string, field_name string, term string, description string")
+    terms = spark.createDataFrame([("C", "dataType", "Tabular", "Rows and columns")], "class_name string, field_name string, term string, description string")
     got = {(r.entity_id, r.field): r.value_json for r in CU.backfill_fields(ents, terms).collect()}
-    assert got[(1, "title")] == '"f.csv"'
-    assert got[(1, "alternateName")] == '"Vitals"'
-    assert got[(1, "description")] == '"Functional rating"'
-    assert got[(1, "keywords")] == '["ALSFRS","Tabular"]'
-    assert got[(1, "visitType")] == '"Screening"' and got[(1, "administrationMode")] == '"In_Person"'
-    assert (2, "title") not in got and (2, "license") not in got and (2, "administrationMode") not in got
+    assert got.pop((1, "fileFormat"))
+    assert got == {
+        (1, "title"): '"f.csv"',
+        (1, "alternateName"): '["Vitals"]',
+        (1, "description"): '"Rows and columns"',
+        (1, "keywords"): '["ALS","Tabular"]',
+        (2, "alternateName"): '"G"',
+        (3, "title"): '"h"',
+        (3, "alternateName"): '"h"',
+    }
 
 
-def test_harmonize_catalogue_shapes(spark):
-    # partner records made up for the test: one with arrays, one with scalars
-    recs = spark.createDataFrame(
-        [
-            ('{"id": "7", "code": "ds-7", "catalogue": {"title": "A", "creator": {"creatorName": ["x", "y"]}, "keyword": ["k1"], '
-             '"disease": [{"text": "C9orf72-ALS"}, {"text": "amyotrophic lateral sclerosis"}]}, "collections": [{"name": " Northlake Data Commons", "code": ""}]}',),
-            ('{"id": "8", "catalogue": {"creator": {"creatorName": "z"}, "keyword": "a, b ,", "studyType": "obs, trial"}, "collections": []}',),
-        ],
-        "record string",
+def test_partner_records_become_dataset_rows(spark):
+    # Partner records made up for the test: an array, text with commas, and no JSON at all.
+    records = spark.createDataFrame(
+        [('{"id": 7, "about": {"topics": ["a, b", " c "]}}',), ('{"id": "8", "about": {"topics": "a, b ,"}, "name": "N"}',), ("{",)], "record string"
     )
-    rows = {r.sameAs: r for r in CU.harmonize_catalogue(recs, {"northlake data commons": "KP"}, "p:", "u/", "S").collect()}
-    a, b = rows["p:7"], rows["p:8"]
-    assert a.creator == ["x", "y"] and a.keywords == ["k1"] and a.collection == ["KP"]
-    assert a.disease == ["ALS"] and a.diseaseSubtype == ["C9orf72", "Unknown"]
-    assert b.creator == ["z"] and b.keywords == ["a", "b"] and b.studyType == ["obs", "trial"]
-    assert b.disease == ["Unknown"] and b.collection == ["Unknown"] and b.dataset_code == "unknown"
+    fields = [
+        CU.PartnerField("sameAs", "$.id", prefix="p:"),
+        CU.PartnerField("title", "$.name", "Untitled"),
+        CU.PartnerField("keywords", "$.about.topics", many=True),
+        CU.PartnerField("disease", "$.disease", "Unknown", many=True),
+    ]
+    rows = [tuple(r) for r in CU.harmonize_catalogue(records, fields).collect()]
+    assert rows == [
+        ("p:7", "Untitled", ["a, b", "c"], ["Unknown"]),
+        ("p:8", "N", ["a", "b"], ["Unknown"]),
+        (None, "Untitled", [], ["Unknown"]),
+    ]
 
 
 def test_inventory_lists_files_and_folders(spark):

@@ -18,14 +18,8 @@ FILE_CLINICAL_TOKENS = ["clinical", "demog", "demographics", "patient", "subject
 DATASET_OMIC_TOKENS = ["omic", "rna", "dna", "protein", "metabol", "proteom"]
 DATASET_CLINICAL_TOKENS = ["clinical", "demog", "patient", "subject", "medical", "assessment"]
 
-# Annotation keys whose presence marks omic or clinical content, for key-based classing.
-FILE_OMIC_KEYS = ["assay", "platform", "libraryStrategy", "processingLevel", "sampleType", "biospecimenType", "cellType", "tissue", "libraryLayout", "specimenID"]
-FILE_CLINICAL_KEYS = ["assessmentType", "assessmentTypes", "clinicalDomain", "visit", "visitName", "formName", "dataSubtype"]
-DATASET_OMIC_KEYS = ["assay", "platform", "libraryStrategy", "processingLevel", "sampleType", "biospecimenType", "cellType", "tissue", "libraryLayout"]
-DATASET_CLINICAL_KEYS = ["studyDesign", "assessmentTypes", "visitSchedule", "primaryOutcome", "clinicalDomain", "studyPhase"]
-# Name substrings used by key-based classing when no key decides.
-FILE_OMIC_NAME_TOKENS = ["fastq", "bam", "cram", "vcf", "rna", "atac", "chip", "counts", "expression", "genotype", "variant", "proteom", "metabolom"]
-DATASET_OMIC_NAME_TOKENS = ["rna", "atac", "chip", "methyl", "tdp", "cortex", "neuron", "glia", "genome", "transcript", "proteom", "metabolom", "epigenome"]
+# Classes of files and datasets that nothing in their name or annotations tells apart.
+BASE_CLASSES = {"file": "BaseFile", "dataset": "BaseDataset"}
 
 
 def contains_any(text: Column, tokens: list[str]) -> Column:
@@ -37,12 +31,12 @@ def class_from_name(kind: Column, name: Column) -> Column:
     file_cls = (
         F.when(contains_any(lname, FILE_OMIC_TOKENS), "OmicFile")
         .when(contains_any(lname, FILE_CLINICAL_TOKENS), "ClinicalFile")
-        .otherwise("File")
+        .otherwise(BASE_CLASSES["file"])
     )
     ds_cls = (
         F.when(contains_any(lname, DATASET_OMIC_TOKENS), "OmicDataset")
         .when(contains_any(lname, DATASET_CLINICAL_TOKENS), "ClinicalDataset")
-        .otherwise("Dataset")
+        .otherwise(BASE_CLASSES["dataset"])
     )
     return F.when(kind == "file", file_cls).when(kind == "dataset", ds_cls)
 
@@ -55,45 +49,36 @@ def classify_by_name(entities: DataFrame) -> DataFrame:
     )
 
 
-def classify_by_keys(entities: DataFrame, known_classes: DataFrame) -> DataFrame:
-    """Class from an explicit known class, else key presence (even blank), else name tokens.
+def telling_fields(schema_fields: DataFrame) -> DataFrame:
+    """kind, classes: per kind, each class of the schema with the fields that its base class lacks."""
+    kind = F.when(F.col("class_name").endswith("File"), "file").when(F.col("class_name").endswith("Dataset"), "dataset")
+    fields = schema_fields.select(kind.alias("kind"), "class_name", F.col("field_name").alias("field")).distinct()
+    common = fields.where(F.col("class_name").isin(*BASE_CLASSES.values())).select("kind", "field")
+    told = fields.join(common.withColumn("common", F.lit(True)), ["kind", "field"], "left")
+    told = told.groupBy("kind", "class_name").agg(F.collect_set(F.when(F.col("common").isNull(), F.col("field"))).alias("fields"))
+    return told.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct("class_name", "fields"))).alias("classes"))
 
-    ``known_classes`` has one column ``class_name``. Explicit classes come from class_hint or
-    the ``_type``/``fileType``/``datasetType`` annotations and count only when known.
-    Columns: entity_id, kind, class_name, source (explicit, keys, name, default).
+
+def classify_by_keys(entities: DataFrame, schema_fields: DataFrame) -> DataFrame:
+    """The class whose own fields an entity is annotated with most, else the class its name tells.
+
+    Only fields that the base class lacks count, also when their value is blank. Among classes
+    with equally many, the one that the name tells wins, then the last by name. A configured
+    class that the schema has is kept.
+    Columns: entity_id, kind, class_name, source (configured, keys, name).
     """
-    e = with_entries(entities.where(F.col("kind").isin("file", "dataset")))
-    keys = F.transform(F.coalesce(F.col("entries"), F.array()), lambda x: x["key"])
-
-    def ann_scalar(key: str) -> Column:
-        hit = F.filter(F.coalesce(F.col("entries"), F.array()), lambda x: x["key"] == key)
-        return F.get(F.get(hit, 0)["vals"], 0)
-
-    is_file = F.col("kind") == "file"
-    explicit = F.coalesce(
-        F.col("class_hint"),
-        ann_scalar("_type"),
-        F.when(is_file, ann_scalar("fileType")).otherwise(ann_scalar("datasetType")),
-    )
-    known = F.broadcast(known_classes.select(F.col("class_name").alias("__known")).distinct())
-    j = e.withColumn("__explicit", explicit).join(known, F.col("__explicit") == F.col("__known"), "left")
-    lname = F.lower(F.col("name"))
-    omic_keys = F.when(is_file, F.array(*map(F.lit, FILE_OMIC_KEYS))).otherwise(F.array(*map(F.lit, DATASET_OMIC_KEYS)))
-    clin_keys = F.when(is_file, F.array(*map(F.lit, FILE_CLINICAL_KEYS))).otherwise(
-        F.array(*map(F.lit, DATASET_CLINICAL_KEYS))
-    )
-    name_omic = F.when(is_file, contains_any(lname, FILE_OMIC_NAME_TOKENS)).otherwise(
-        contains_any(lname, DATASET_OMIC_NAME_TOKENS)
-    )
-    omic = F.when(is_file, F.lit("OmicFile")).otherwise(F.lit("OmicDataset"))
-    clin = F.when(is_file, F.lit("ClinicalFile")).otherwise(F.lit("ClinicalDataset"))
-    cls = (
-        F.when(F.col("__known").isNotNull(), F.struct(F.col("__known").alias("c"), F.lit("explicit").alias("s")))
-        .when(F.arrays_overlap(keys, omic_keys), F.struct(omic.alias("c"), F.lit("keys").alias("s")))
-        .when(F.arrays_overlap(keys, clin_keys), F.struct(clin.alias("c"), F.lit("keys").alias("s")))
-        .when(name_omic, F.struct(omic.alias("c"), F.lit("name").alias("s")))
-        .otherwise(F.struct(clin.alias("c"), F.lit("default").alias("s")))
-    )
-    return j.select("entity_id", "kind", cls.alias("r")).select(
-        "entity_id", "kind", F.col("r.c").alias("class_name"), F.col("r.s").alias("source")
+    e = with_entries(entities.where(F.col("kind").isin("file", "dataset"))).join(telling_fields(schema_fields), "kind", "left")
+    keys = F.transform(F.coalesce("entries", F.array()), lambda x: x["key"])
+    named = F.coalesce(class_from_name(F.col("kind"), F.col("name")), F.lit(""))
+    e = e.select("entity_id", "kind", "class_hint", "classes", keys.alias("keys"), named.alias("named"))
+    scored = F.transform(
+        "classes",
+        lambda c: F.struct(
+            F.size(F.array_intersect(c["fields"], F.col("keys"))).alias("n"), (c["class_name"] == F.col("named")).alias("named"), c["class_name"].alias("class_name")
+        ),
     )
+    best = F.array_max(scored)
+    configured = F.exists("classes", lambda c: c["class_name"] == F.col("class_hint"))
+    source = F.when(configured, "configured").when(best["n"] > 0, "keys").otherwise("name")
+    chosen = F.when(configured, F.col("class_hint")).when(best["n"] > 0, best["class_name"]).otherwise(F.col("named"))
+    return e.select("entity_id", "kind", chosen.alias("class_name"), source.alias("source"))

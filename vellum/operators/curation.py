@@ -1,25 +1,52 @@
 """Curation helpers over whole catalogs: backfilling file fields, dataset cards, partner catalogues.
 
-All three are row-local projections over each entity's parsed annotations (plus small
-broadcast lookups and one count join for cards); none of them groups the catalog by a
-value that a third of the rows might share.
+All three are row-local projections over each entity's parsed annotations or record; none of
+them groups the catalog by a value that a third of the rows might share.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.jsonvalue import value_json
 from vellum.functions.missing import is_blank_value
+from vellum.functions.names import extension, file_format
 from vellum.operators.changes import citations_of
-from vellum.operators.rules import checked_broadcast
 from vellum.sources.annotations import with_entries
 
-# Keyword sources, unioned in this order when a file's keywords are empty.
-KEYWORD_SOURCES = ["dataType", "clinicalDomain", "assessmentType", "keyMeasures"]
-# Licence written into files that name none.
-UNKNOWN_LICENSE = "UNKNOWN"
+
+@dataclass(frozen=True)
+class Fill:
+    """An empty ``field`` takes the first filled source, or the items of all sources ``together``."""
+
+    field: str
+    sources: tuple[str, ...]
+    together: bool = False
+
+
+# Sources are annotation keys, or facts about the file: its name, its format and what the
+# vocabulary says of its data type. Later rules see what earlier ones filled.
+BACKFILL = [
+    Fill("title", ("alternateName", "file name")),
+    Fill("alternateName", ("viewName", "title")),
+    Fill("fileFormat", ("file format",)),
+    Fill("description", ("meaning of data type",)),
+    Fill("keywords", ("dataType", "disease", "assay", "variantType", "task"), together=True),
+]
+
+
+@dataclass(frozen=True)
+class PartnerField:
+    """A column of a harmonised dataset: where a partner's record has it, and what stands in for it."""
+
+    name: str
+    path: str
+    default: str | None = None
+    many: bool = False
+    prefix: str = ""
 
 
 def _at(m: Column, key: str) -> Column:
@@ -45,68 +72,39 @@ def _first(v: Column) -> Column:
     return F.get(_items(v), 0)
 
 
-def backfill_fields(entities: DataFrame, schema_terms: DataFrame) -> DataFrame:
-    """Fill empty file fields from sibling fields, in a fixed order.
+def backfill_fields(entities: DataFrame, schema_terms: DataFrame, rules: list[Fill] = BACKFILL) -> DataFrame:
+    """Fill empty file fields from sibling fields, by ``rules`` in their order.
 
-    title from the file name; alternateName from the first view name; description from
-    the vocabulary description of the first assessment type; keywords as the sorted union
-    of data type, clinical domain, assessment type and key measures (or ``[""]``);
-    collection and source from the data source prefix; licence ``UNKNOWN``; visitType from
-    the study phase (screening, longitudinal); administrationMode ``In_Person`` for
-    screening visits or non-ECAS assessments. Later rules see earlier fills.
+    Fields without any filled source stay empty.
     Columns: entity_id, field, value_json (one row per filled field).
     """
     files = with_entries(entities.where(F.col("kind") == "file").select("entity_id", "name", "annotations"))
     m = F.map_from_entries(
         F.transform(F.coalesce(F.col("entries"), F.array()), lambda e: F.struct(e["key"], F.struct(e["is_list"], e["vals"], e["types"])))
     )
-    terms = checked_broadcast(
-        schema_terms.groupBy("term").agg(F.min("description").alias("term_description"))
-    )
-    f = files.select("entity_id", "name", m.alias("m"))
-    f = f.join(terms, _first(_at(F.col("m"), "assessmentType")) == F.col("term"), "left")
-    a = F.col("m")
-
-    def s(text: Column) -> Column:
-        return F.struct(F.lit(False).alias("is_list"), F.array(text).alias("vals"), F.array(F.lit("string")).alias("types"))
-
-    def lst(items: Column) -> Column:
-        return F.struct(F.lit(True).alias("is_list"), items.alias("vals"), F.transform(items, lambda _: F.lit("string")).alias("types"))
-
-    fills = {}
-    fills["title"] = F.when(_empty(_at(a, "title")), s(F.col("name")))
-    fills["alternateName"] = F.when(_empty(_at(a, "alternateName")) & F.coalesce(_first(_at(a, "viewName")) != "", F.lit(False)), s(_first(_at(a, "viewName"))))
-    fills["description"] = F.when(
-        _empty(_at(a, "description")) & F.coalesce(_first(_at(a, "assessmentType")) != "", F.lit(False)),
-        s(F.coalesce(F.col("term_description"), F.lit(""))),
-    )
-    union = F.array_sort(F.array_distinct(F.concat(*[_items(_at(a, k)) for k in KEYWORD_SOURCES])))
-    fills["keywords"] = F.when(
-        _empty(_at(a, "keywords")), lst(F.when(F.size(union) > 0, union).otherwise(F.array(F.lit(""))))
-    )
-    fills["collection"] = F.when(_empty(_at(a, "collection")) & _filled(_at(a, "dataSourcePrefix")), _at(a, "dataSourcePrefix"))
-    fills["license"] = F.when(_empty(_at(a, "license")), s(F.lit(UNKNOWN_LICENSE)))
-    fills["source"] = F.when(_empty(_at(a, "source")) & _filled(_at(a, "dataSourcePrefix")), s(_first(_at(a, "dataSourcePrefix"))))
-    phase = _items(_at(a, "studyPhase"))
-    fills["visitType"] = F.when(
-        _empty(_at(a, "visitType")),
-        F.when(F.array_contains(phase, "screening"), s(F.lit("Screening"))).when(
-            F.array_contains(phase, "longitudinal"), s(F.lit("Follow-up"))
-        ),
-    )
-    visit = F.coalesce(_first(_at(a, "visitType")), F.get(fills["visitType"]["vals"], 0))
-    assess = _first(_at(a, "assessmentType"))
-    fills["administrationMode"] = F.when(
-        _empty(_at(a, "administrationMode")) & ((visit == "Screening") | (assess.isNotNull() & ~assess.contains("ECAS"))),
-        s(F.lit("In_Person")),
-    )
-    rows = F.array(*[F.struct(F.lit(k).alias("field"), v.alias("v")) for k, v in fills.items()])
-    out = f.select("entity_id", F.explode(rows).alias("r")).where(F.col("r.v").isNotNull())
-    return out.select(
-        "entity_id",
-        F.col("r.field").alias("field"),
-        value_json(F.col("r.v.is_list"), F.col("r.v.vals"), F.col("r.v.types")).alias("value_json"),
-    )
+    meanings = schema_terms.where(F.col("field_name") == "dataType").groupBy("term").agg(F.min("description").alias("meaning"))
+    files = files.select("entity_id", "name", m.alias("m"))
+    files = files.join(meanings, _first(_at(F.col("m"), "dataType")) == F.col("term"), "left")
+
+    def value(items: Column, is_list: bool) -> Column:
+        types = F.transform(items, lambda _: F.lit("string"))
+        return F.when(F.size(items) > 0, F.struct(F.lit(is_list).alias("is_list"), items.alias("vals"), types.alias("types")))
+
+    facts = {"file name": F.col("name"), "file format": file_format(extension(F.col("name"))), "meaning of data type": F.col("meaning")}
+    known = {k: value(F.array_compact(F.array(v)), False) for k, v in facts.items()}
+    filled = []
+    for rule in rules:
+        own, *sources = (known.get(k, _at(F.col("m"), k)) for k in (rule.field, *rule.sources))
+        if rule.together:
+            items = F.array_distinct(F.concat(*map(_items, sources)))
+            found = value(F.array_sort(F.filter(items, lambda x: F.trim(x) != "")), True)
+        else:
+            found = F.coalesce(*[F.when(~_empty(v), v) for v in sources])
+        found = F.when(_empty(own), found)
+        known[rule.field] = F.coalesce(found, own)
+        filled.append(F.struct(F.lit(rule.field).alias("field"), found.alias("v")))
+    rows = files.select("entity_id", F.explode(F.array(*filled)).alias("r")).where("r.v is not null")
+    return rows.select("entity_id", "r.field", value_json(F.col("r.v.is_list"), F.col("r.v.vals"), F.col("r.v.types")).alias("value_json"))
 
 
 def dataset_cards(entities: DataFrame, members: DataFrame) -> DataFrame:
@@ -150,78 +148,23 @@ def dataset_cards(entities: DataFrame, members: DataFrame) -> DataFrame:
     return d.select(F.col("entity_id").alias("dataset_id"), n.cast("long").alias("n_files"), F.coalesce(custom, card).alias("markdown"))
 
 
-def harmonize_catalogue(
-    records: DataFrame,
-    collection_aliases: dict[str, str],
-    id_prefix: str,
-    url_prefix: str,
-    source: str,
-    species: str = "Homo sapiens",
-) -> DataFrame:
-    """Turn a partner's nested catalogue records (JSON text) into dataset rows.
-
-    ``records``: record, one JSON object per dataset with ``id``, ``code``, a ``catalogue``
-    object and a ``collections`` list. Fields may hold a scalar or an array; keyword and
-    study-type strings are comma-separated lists. A disease label with a hyphen splits into
-    subtype (before) and disease (after); without one, a label mentioning ALS or
-    amyotrophic becomes ``ALS`` with subtype ``Unknown``. The collection is the value of the
-    first alias (lower-cased name or code) present, else ``Unknown``. ``sameAs`` and ``url``
-    carry the prefixed id and code.
+def harmonize_catalogue(records: DataFrame, fields: list[PartnerField]) -> DataFrame:
+    """Turn a partner's nested records (column ``record``, JSON text) into dataset rows.
+
+    Each of ``fields`` gives a column: text, or a list if ``many``. Partners may write a list as
+    an array or as text with commas. Missing values take the field's default; so do all values
+    of a record that isn't JSON.
     """
-    v = F.parse_json(F.col("record"))
-
-    def scalar(path: str) -> Column:
-        return F.try_variant_get(v, path, "string")
-
-    def many(path: str, split: bool = False) -> Column:
-        arr = F.try_variant_get(v, path, "array<string>")
-        one = scalar(path)
-        single = (
-            F.filter(F.transform(F.split(one, ","), lambda x: F.trim(x)), lambda x: x != "") if split else F.array(one)
-        )
-        return F.when(arr.isNotNull(), arr).when(one.isNotNull(), single)
-
-    texts = F.coalesce(
-        F.transform(F.try_variant_get(v, "$.catalogue.disease", "array<struct<text string>>"), lambda d: d["text"]),
-        F.when(scalar("$.catalogue.disease.text").isNotNull(), F.array(scalar("$.catalogue.disease.text"))),
-    )
-    disease = F.array_distinct(
-        F.transform(
-            texts,
-            lambda t: F.when(t.contains("-"), F.regexp_extract(t, r"^[^-]*-(.*)$", 1))
-            .when(F.lower(t).contains("als") | F.lower(t).contains("amyotrophic"), F.lit("ALS"))
-            .otherwise(t),
-        )
-    )
-    subtype = F.array_distinct(F.transform(texts, lambda t: F.when(t.contains("-"), F.regexp_extract(t, r"^([^-]*)-", 1)).otherwise(F.lit("Unknown"))))
-    coll = F.try_variant_get(v, "$.collections", "array<struct<name string, code string>>")
-    keys = F.transform(
-        F.coalesce(coll, F.array().cast("array<struct<name:string,code:string>>")),
-        lambda c: F.array(F.lower(F.trim(c["name"])), F.lower(F.trim(c["code"]))),
-    )
-    present = F.flatten(keys)
-    pick = F.lit("Unknown")
-    for alias, name in reversed(list(collection_aliases.items())):
-        pick = F.when(F.array_contains(present, alias), F.lit(name)).otherwise(pick)
-    creators = many("$.catalogue.creator.creatorName")
-    code = scalar("$.code")
-    unknown = F.array(F.lit("Unknown"))
-    return records.select(
-        scalar("$.catalogue.title").alias("title"),
-        creators.alias("creator"),
-        many("$.catalogue.keyword", split=True).alias("keywords"),
-        texts.alias("subject"),
-        scalar("$.catalogue.description").alias("description"),
-        F.array(pick).alias("collection"),
-        scalar("$.catalogue.publisher.text").alias("originalRepository"),
-        F.array(F.lit(species)).alias("species"),
-        F.concat(F.lit(id_prefix), scalar("$.id")).alias("sameAs"),
-        F.coalesce(scalar("$.catalogue.curationLevel"), F.lit("Unknown")).alias("curationLevel"),
-        F.coalesce(many("$.catalogue.studyType", split=True), unknown).alias("studyType"),
-        F.when(texts.isNull(), unknown).otherwise(disease).alias("disease"),
-        F.when(texts.isNull(), unknown).otherwise(subtype).alias("diseaseSubtype"),
-        F.coalesce(code, F.lit("unknown")).alias("dataset_code"),
-        F.lit(source).alias("source"),
-        F.concat(F.lit(url_prefix), code).alias("url"),
-        creators.alias("contributor"),
-    )
+    record = F.try_parse_json("record")
+
+    def column(field: PartnerField) -> Column:
+        text = F.try_variant_get(record, field.path, "string")
+        default = F.lit(field.default).cast("string")
+        if not field.many:
+            return F.coalesce(F.concat(F.lit(field.prefix), text), default)
+        items = F.coalesce(F.try_variant_get(record, field.path, "array<string>"), F.split(text, ","))
+        items = F.filter(F.transform(items, lambda x: F.trim(x)), lambda x: x != "")
+        items = F.when(F.size(items) > 0, items).otherwise(F.array_compact(F.array(default)))
+        return F.transform(items, lambda x: F.concat(F.lit(field.prefix), x))
+
+    return records.select(*[column(f).alias(f.name) for f in fields])

@@ -12,16 +12,14 @@ from vellum.sources.annotations import with_entries
 # Folder names that tag VCF files with a variant type, highest priority first.
 VARIANT_FOLDERS = ["repeat_expansion", "structural", "small", "genomic"]
 
-# Report categories for PDF and TXT files: the first pattern found in the lower-cased name wins.
-# (category, pattern, title, keywords, data type)
+# What PDF and TXT files are, by the ending that their names carry before the extension
+# ("NR-000001.gc_bias.pdf"). The first pattern found wins: category, pattern, description, keywords.
 REPORT_CATEGORIES = [
-    ("gc_bias_plot", r"gc[_-]?bias", "GC Bias QC Plot", ["qc", "quality_control", "gc_bias", "sequencing_qc", "plot"], None),
-    ("base_distribution_plot", r"base[_-]?distribution[_-]?by[_-]?cycle", "Base Distribution by Cycle QC Plot", ["qc", "quality_control", "base_distribution", "sequencing_qc", "plot"], None),
-    ("insert_size_histogram", r"insert[_-]?size", "Insert Size Histogram", ["qc", "quality_control", "insert_size", "library_qc", "histogram"], None),
-    ("quality_by_cycle_plot", r"quality[_-]?by[_-]?cycle", "Quality by Cycle QC Plot", ["qc", "quality_control", "quality_score", "sequencing_qc", "plot"], None),
-    ("quality_distribution_plot", r"quality[_-]?distribution", "Quality Distribution QC Plot", ["qc", "quality_control", "quality_score", "sequencing_qc", "plot"], None),
-    ("haplotype_calls", r"haplotype[_-]?calls?", "Haplotype Calls", ["variant_calls", "haplotype", "genomics", "vcf", "phased_variants"], "variant_calls"),
-    ("summary_table", r"summary|repeat[_-]?id|repeat[_-]?unit|target[_-]?region|genotype", "Repeat Expansion Summary Table", ["repeat_expansion", "summary", "genotype", "genomics", "c9orf72", "atxn2"], "genomicVariants"),
+    ("sequencing plot", "bias", "Plot of sequencing bias", ["sequencing", "plot"]),
+    ("quality metrics", "metrics", "Table of quality metrics", ["sequencing", "metrics"]),
+    ("transcript", "transcript", "Transcript of a speech recording", ["speech", "text"]),
+    ("sample report", "report", "Report on a sample", ["report"]),
+    ("document", "", "Document", ["document"]),
 ]
 
 # Facets of the browsing view, in column order.
@@ -47,37 +45,23 @@ def tag_variant_folders(entities: DataFrame) -> DataFrame:
 
 
 def categorize_reports(entities: DataFrame) -> DataFrame:
-    """PDF and TXT files with a category, title, description, keywords and data type.
+    """Every PDF and TXT file with a category, a description and keywords.
 
-    The title gains a subject token found in the name (``subject_12`` style, or an id
-    mixing letters and digits of at least six characters).
+    The description ends with the sample that the file name starts with.
     """
-    files = entities.where(F.col("kind") == "file").withColumn("__ext", extension(F.col("name")))
-    files = files.where(F.col("__ext").isin("pdf", "txt"))
-    lname = F.lower(F.element_at(F.split(F.col("name"), "/"), -1))
-    cat = None
-    for c, pat, title, kws, dtype in reversed(REPORT_CATEGORIES):
-        hit = F.struct(
-            F.lit(c).alias("category"),
-            F.lit(title).alias("base_title"),
-            F.array(*map(F.lit, kws)).alias("keywords"),
-            F.lit(dtype).cast("string").alias("dataType"),
+    files = entities.where((F.col("kind") == "file") & extension(F.col("name")).isin("pdf", "txt"))
+    found = [
+        F.when(
+            F.lower("name").contains(pattern),
+            F.struct(F.lit(category).alias("category"), F.lit(text).alias("text"), F.array(*map(F.lit, keywords)).alias("keywords")),
         )
-        cat = F.when(lname.rlike(pat), hit) if cat is None else F.when(lname.rlike(pat), hit).otherwise(cat)
-    subj = F.regexp_extract(F.col("name"), r"(?i)(subject[_-]?\d+)", 1)
-    ident = F.regexp_extract(lname, r"(?:^|/)([a-z]+\d+[a-z\d]*|[a-z\d]*\d+[a-z]+)(?:[_\-/.]|$)", 1)
-    ident_ok = (F.length(ident) >= 6) & ~ident.isin("bucket", "subject")
-    token = F.when(subj != "", subj).when(ident_ok, ident)
-    out = files.select("entity_id", "name", cat.alias("c"), token.alias("token")).where(F.col("c").isNotNull())
-    return out.select(
+        for category, pattern, text, keywords in REPORT_CATEGORIES
+    ]
+    return files.select("entity_id", "name", F.coalesce(*found).alias("found")).select(
         "entity_id",
-        F.col("c.category").alias("category"),
-        F.when(F.col("token").isNotNull(), F.concat_ws(" - ", "c.base_title", "token")).otherwise(F.col("c.base_title")).alias(
-            "title"
-        ),
-        F.concat(F.lit("Report file of category "), F.col("c.category")).alias("description"),
-        F.col("c.keywords").alias("keywords"),
-        F.col("c.dataType").alias("dataType"),
+        "found.category",
+        F.concat("found.text", F.lit(": "), F.substring_index("name", ".", 1)).alias("description"),
+        "found.keywords",
     )
 
 

@@ -68,7 +68,7 @@ def classify_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return K.classify_by_keys(t.portal_entities, t.schema_fields.select("class_name"))
+    return K.classify_by_keys(t.portal_entities, t.schema_fields)
 
 
 def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
