@@ -36,7 +36,8 @@ BLOCK = 2048
 # Classes and shingles per block of a neighbourhood; a task holds two blocks.
 CLASSES_PER_BLOCK, SHINGLES_PER_BLOCK = 256, 1 << 21
 # Signatures per class that may be compared at the end; beyond that, more links are sought first.
-COMPARED = 8
+# So many take under a millisecond; seeking links takes several shuffles.
+COMPARED = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, BYTES, 1), dtype=np.uint64) | np.uint64(1)
 
