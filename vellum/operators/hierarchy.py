@@ -4,8 +4,8 @@ Ancestors are resolved by pointer doubling: every entity keeps a pointer to an a
 and each round replaces it with that ancestor's own pointer, so a chain of depth d is
 resolved in about log2(d) joins. Each round's state is checkpointed to the session's
 checkpoint folder, which keeps the lineage short and lets a lost executor recompute only
-the current round. Chains that reach a missing parent stop there; chains still open when
-the state no longer shrinks are cycles.
+the current round. Chains that reach a missing parent stop there; a chain that meets an
+ancestor twice is a cycle. Resolved entities are set aside and only looked up from then on.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vellum.session import checkpoint_dir
 
-MAX_ROUNDS = 64  # doubling rounds; a depth above the entity count marks a cycle first
+MAX_ROUNDS = 64  # doubling rounds, enough for any depth
 
 
 def resolve_ancestors(entities: DataFrame) -> DataFrame:
@@ -37,9 +37,8 @@ def resolve_ancestors(entities: DataFrame) -> DataFrame:
         F.col("name").alias("rel_path"),
         F.array(F.col("parent_id")).alias("ancestors"),
     )
-    n_entities = nodes.count()
     known = ids.withColumn("__k", F.lit(True))
-    tagged = None
+    out = None
     for _ in range(MAX_ROUNDS):
         tagged = (
             state.join(known, "anc", "left")
@@ -47,31 +46,31 @@ def resolve_ancestors(entities: DataFrame) -> DataFrame:
                 "status",
                 F.when(F.col("__k").isNull(), "missing")
                 .when(F.col("anc_parent").isNull(), "root")
-                .when(F.col("depth") > n_entities, "cycle")
+                .when(F.size(F.array_distinct("ancestors")) < F.size("ancestors"), "cycle")
                 .otherwise("open"),
             )
             .drop("__k", "anc_parent")
             .checkpoint()
         )
         open_rows = tagged.where(F.col("status") == "open").drop("status")
-        if open_rows.limit(1).count() == 0:
+        closed = tagged.where(F.col("status") != "open")
+        out = closed if out is None else out.unionByName(closed)
+        if open_rows.isEmpty():
             break
-        jump = tagged.select(
+        jump = out.drop("status").unionByName(open_rows).select(
             F.col("entity_id").alias("anc"),
             F.col("anc").alias("anc2"),
             F.col("depth").alias("d2"),
             F.col("rel_path").alias("r2"),
             F.col("ancestors").alias("a2"),
         )
-        advanced = open_rows.join(jump, "anc").select(
+        state = open_rows.join(jump, "anc").select(
             "entity_id",
             F.col("anc2").alias("anc"),
             (F.col("depth") + F.col("d2")).alias("depth"),
             F.concat_ws("/", "r2", "rel_path").alias("rel_path"),
             F.concat("ancestors", "a2").alias("ancestors"),
         )
-        state = tagged.where(F.col("status") != "open").drop("status").unionByName(advanced)
-    out = tagged.withColumn("status", F.when(F.col("status") == "open", "cycle").otherwise(F.col("status")))
     return out.select(
         "entity_id",
         F.when(F.col("status") == "root", F.col("anc")).alias("root_id"),

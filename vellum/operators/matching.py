@@ -98,14 +98,16 @@ def merge_annotation_layers(entities: DataFrame, schema_fields: DataFrame) -> Da
     return best.select(
         "entity_id",
         "key",
-        F.coalesce(names, F.lit("none")).alias("layer"),
+        F.when(F.col("w").isNotNull(), names).otherwise("none").alias("layer"),
         value_json(F.col("w.is_list"), F.col("w.vals"), F.col("w.types")).alias("value_json"),
     )
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, by: str, threshold: float) -> DataFrame:
+def candidate_pairs(left: DataFrame, right: DataFrame, by: str, threshold: float, ascending: bool = False) -> DataFrame:
     """Scored pairs (left_id, right_id, score >= threshold) sharing ``by``, via length bands.
 
+    With ``ascending``, only pairs whose left id is the smaller one are scored.
+
     Inputs: (id, key, by). Each right row is copied into its own band and both neighbours;
     a left row meets each right row within the length bound in exactly one band.
     """
@@ -116,6 +118,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, by: str, threshold: float
     l2 = lb.select(F.col("id").alias("left_id"), F.col("key").alias("lkey"), by, "band")
     r2 = rb.select(F.col("id").alias("right_id"), F.col("key").alias("rkey"), by, "band")
     j = l2.join(r2, [by, "band"]).where(length_bound_ok(F.col("lkey"), F.col("rkey"), threshold))
+    j = j.where(F.col("left_id") < F.col("right_id")) if ascending else j
     keys = j.select("lkey", "rkey").distinct().withColumn("score", similarity_ratio("lkey", "rkey"))
     return (
         j.join(keys, ["lkey", "rkey"])
@@ -154,7 +157,7 @@ def near_duplicate_names(entities: DataFrame, threshold: float = 0.9) -> DataFra
     files = entities.where((F.col("kind") == "file") & F.col("parent_id").isNotNull()).select(
         F.col("entity_id").alias("id"), match_key(F.col("name")).alias("key"), "parent_id"
     )
-    pairs = candidate_pairs(files, files, "parent_id", threshold).where(F.col("left_id") < F.col("right_id"))
+    pairs = candidate_pairs(files, files, "parent_id", threshold, ascending=True)
     return pairs.select(F.col("left_id").alias("first_id"), F.col("right_id").alias("second_id"), "score")
 
 

@@ -325,7 +325,7 @@ def dominant_view(st: StudyTables, rules: DataFrame) -> DataFrame:
     views = rules.where(F.col("source_column").isNotNull() & F.col("view_name").isNotNull()).select(
         F.col("source_column").alias("column_name"), "view_name"
     ).distinct()
-    owned = st.header_columns().select("file_id", "column_name").distinct().join(F.broadcast(views), "column_name")
+    owned = st.header_columns().select("file_id", "column_name").distinct().join(views, "column_name")
     counts = owned.groupBy("file_id", "view_name").agg(F.count(F.lit(1)).cast("long").alias("n_columns"))
     return counts.groupBy("file_id").agg(
         F.min_by(F.struct("view_name", "n_columns"), F.struct(-F.col("n_columns"), F.col("view_name"))).alias("b")
