@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distinct pieces that a worker remembers before it starts afresh.
+# Distinct pieces that a worker remembers before it forgets those out of use.
 REMEMBERED = 200_000
 # Texts that are looked at together.
 TEXTS = 1000
@@ -160,8 +160,10 @@ def encode_each(texts: pa.Array, known: dict[bytes, bytes], encode_pieces: Calla
     """Ids of each text (null: empty) from its pieces; ``known`` gets what wasn't met before."""
     for start in range(0, len(texts), TEXTS):
         part = texts.slice(start, TEXTS)
-        if len(known) > REMEMBERED:
+        if len(known) > REMEMBERED:  # go on with what these texts use again
+            kept = {piece: known[piece] for text in part if text.is_valid for piece in text.as_buffer().to_pybytes().split() if piece in known}
             known.clear()
+            known.update(kept)
         new = set()
         for text in part:
             if text.is_valid:
