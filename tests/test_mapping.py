@@ -6,6 +6,7 @@ import pytest
 
 from vellum.operators import mapping as M
 from vellum.operators import matching as MT
+from vellum.operators.curation import PartnerField, harmonize_catalogue
 
 RULES = "rule_id bigint, source_column string, constant string, template string, targets array<string>"
 
@@ -169,3 +170,9 @@ def test_released_files_claim_in_order(entities):
         ]
     )
     assert [(r.release_id, r.staged_id) for r in MT.fuzzy_name_join(catalog).orderBy("release_id").collect()] == [(10, 20), (11, 21)]
+
+
+def test_blank_partner_values_take_the_default(spark):
+    records = spark.createDataFrame([('{"n":" ","t":" , "}',), ('{"n":"a","t":"x, y"}',), ("no JSON",)], "record string")
+    fields = [PartnerField("title", "$.n", "Untitled"), PartnerField("topics", "$.t", "none", many=True)]
+    assert sorted(map(tuple, harmonize_catalogue(records, fields).collect())) == [("Untitled", ["none"]), ("Untitled", ["none"]), ("a", ["x", "y"])]

@@ -152,7 +152,7 @@ def harmonize_catalogue(records: DataFrame, fields: list[PartnerField]) -> DataF
     """Turn a partner's nested records (column ``record``, JSON text) into dataset rows.
 
     Each of ``fields`` gives a column: text, or a list if ``many``. Partners may write a list as
-    an array or as text with commas. Missing values take the field's default; so do all values
+    an array or as text with commas. Missing and blank values take the field's default; so do all values
     of a record that isn't JSON.
     """
     record = F.try_parse_json("record")
@@ -161,7 +161,7 @@ def harmonize_catalogue(records: DataFrame, fields: list[PartnerField]) -> DataF
         text = F.try_variant_get(record, field.path, "string")
         default = F.lit(field.default).cast("string")
         if not field.many:
-            return F.coalesce(F.concat(F.lit(field.prefix), text), default)
+            return F.coalesce(F.when(F.trim(text) != "", F.concat(F.lit(field.prefix), text)), default)
         items = F.coalesce(F.try_variant_get(record, field.path, "array<string>"), F.split(text, ","))
         items = F.filter(F.transform(items, lambda x: F.trim(x)), lambda x: x != "")
         items = F.when(F.size(items) > 0, items).otherwise(F.array_compact(F.array(default)))
