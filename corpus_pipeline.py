@@ -25,8 +25,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id. Repeated rows count once."""
-    kept = stored(near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept-documents")
+    """Keep one document of each group of near duplicates (similarity 0.8 or more): the one with the smallest id. Repeated rows count once."""
+    kept = stored(near_duplicates.near_duplicates(docs, 80).where("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept-documents")
     left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
     return left.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
 

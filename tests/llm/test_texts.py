@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vellum.llm import bpe, chat, language, mixing, near_duplicates, secret_scan, sharding, token_files
 from vellum.llm.queries import tokenizer_definition
 
@@ -38,19 +39,29 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
 
 
-def test_near_duplicates_equal_all_pairs(documents):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_all_pairs(documents, percent):
     rows = documents.where("doc_id is not null").collect()
     sets = [shingles(r.text) for r in rows]
     component = {i: r.doc_id for i, r in enumerate(rows)}
     for _ in rows:
         for i, j in itertools.combinations(range(len(rows)), 2):
-            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0:
+            if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) > 0:
                 component[i] = component[j] = min(component[i], component[j])
     wanted = sorted((r.doc_id, len(sets[i]), component[i], r.doc_id == component[i]) for i, r in enumerate(rows))
-    found = near_duplicates.near_duplicates(documents.where("doc_id is not null")).collect()
+    found = near_duplicates.near_duplicates(documents.where("doc_id is not null"), percent).collect()
     assert sorted(map(tuple, found)) == wanted
 
 
+def test_documents_link_from_a_similarity_of_four_fifths(spark):
+    words = [f"w{i}" for i in range(54)]
+    texts = [" ".join(words), " ".join([*words[:20], "other", *words[21:]])]
+    assert 0.81 < len(shingles(texts[0]) & shingles(texts[1])) / len(shingles(texts[0]) | shingles(texts[1])) < 0.83
+    pair = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(pair).collect()} == {0}
+    assert [r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, pair, "").collect()] == [0]
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 

@@ -29,8 +29,8 @@ from vellum.llm.stored import partitions, stored
 WORDS = 5
 CHUNKS, CHUNK = 8, 6
 BYTES = CHUNKS * CHUNK
-# Beyond this distance two sets of similarity 0.85 are three in a million; such pairs aren't compared further.
-FARTHEST = 20
+# Beyond this distance two sets of similarity 0.8 are three in a million; such pairs aren't compared further.
+FARTHEST = 23
 # Classes per task that compares what meets under one key.
 BLOCK = 2048
 # Classes and shingles per block of a neighbourhood; a task holds two blocks.
@@ -298,7 +298,7 @@ class NearDuplicates:
         return self.documents.join(named, "set", "left").select("id", "size", F.coalesce("least", "id").alias("component"))
 
 
-def near_duplicates(documents: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Near-duplicate groups: key, n_shingles, component_id and kept, one row per document.
 
     Documents are linked if ``100 * intersection >= percent * union`` holds for their shingle
