@@ -4,6 +4,7 @@ All catalog rows, names and annotations below are made up for the tests.
 """
 
 import difflib
+import json
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from vellum.operators import curation as CU
 from vellum.operators import dictionary as D
 from vellum.operators import release as R
+from vellum.plans import release as PR
 from vellum.sources.file_tree import inventory_files
 
 VERSIONS = (
@@ -204,3 +206,35 @@ def test_inventory_lists_files_and_folders(spark):
         ("file", "P/raw/b.txt"),
         ("file", "P/top.csv"),
     }
+
+
+def test_restore_reads_saved_documents_of_datasets_and_files(spark, entities, tmp_path):
+    tables = {
+        "portal_entities": entities(
+            [
+                (1, "dataset", "Motor Study", None, None, None, None),
+                (2, "file", "Motor Study", None, None, None, "{}"),
+                (3, "file", "vitals.csv", None, None, None, '{"viewName": ["B"]}'),
+                (4, "file", "new.csv", None, None, None, "{}"),
+            ]
+        ),
+        "annotation_backups": spark.createDataFrame(
+            [
+                (1, "dataset", "MOTOR STUDY", '{"title": ["Motor"], "license": "Open"}'),
+                (2, "dataset", "Motor Study", '{"title": "cut o'),
+                (3, "file", "Vitals.csv", '{"viewName": "A"}'),
+                (4, "file", "vitals.csv", '{"viewName": "B"}'),
+                (5, "view", "new.csv", '{"license": "Open"}'),
+            ],
+            "backup_id bigint, kind string, name string, annotations string",
+        ),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r.entity_id: (r.match, r.annotations and json.loads(r.annotations)) for r in PR.restore_from_backup(spark, str(tmp_path)).collect()}
+    assert got == {
+        1: ("title", {"title": "Motor", "license": "Open"}),
+        2: ("none", None),
+        3: ("title_view", {"viewName": "B"}),
+        4: ("none", None),
+    }

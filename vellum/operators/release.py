@@ -272,7 +272,7 @@ def verify_release(expected: DataFrame, entities: DataFrame, versions: DataFrame
 TITLE_KEYS = ["title", "alternateName", "viewName", "recordCount"]
 
 
-def restore_from_backup(current: DataFrame, backup: DataFrame) -> DataFrame:
+def restore_from_backup(current: DataFrame, backup: DataFrame, within: list[str] | None = None) -> DataFrame:
     """Take lost metadata from an older annotation snapshot by ranked title matches.
 
     ``current``: entity_id, title, alternateName, viewName, recordCount.
@@ -280,12 +280,14 @@ def restore_from_backup(current: DataFrame, backup: DataFrame) -> DataFrame:
     recordCount. Lookups, best first: (title, alternate name) and (title, view), both
     taking the newest snapshot row of the key; then title with an equal record count; then
     the oldest snapshot row with the same title. Every lookup side is reduced to one row
-    per key before the join, so a common title never pairs many rows with many.
+    per key before the join, so a common title never pairs many rows with many. Columns named
+    in ``within`` must be equal in every lookup.
     Columns: entity_id, rank, match, annotations (null when nothing matched).
     """
     b = backup.where(F.col("title").isNotNull())
 
     def lookup(keys: list[str], rank: int, label: str, newest: bool) -> DataFrame:
+        keys = [*(within or []), *keys]
         src = b.where(F.array_compact(F.array(*[F.col(k) for k in keys])) == F.array(*[F.col(k) for k in keys]))
         pick = F.max_by if newest else F.min_by
         one = src.groupBy(*keys).agg(pick("annotations", "snapshot_ord").alias("annotations"))

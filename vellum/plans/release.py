@@ -106,36 +106,26 @@ def verify_release(spark: SparkSession, tables_dir: str, label: str | None = Non
 
 
 def restore_from_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restore each file's metadata from the version-history snapshots by ranked title matches.
+    """Restore the metadata of datasets and files from saved documents by ranked name matches.
 
-    The backup is every annotated version in the file history (its order: time, then
-    version); current files are matched on their title, alternate name, view name and
-    record count. Restored documents collapse one-element title and alternate-name lists
-    to scalars.
+    Entity ids have changed since the documents were saved, so a document belongs to the
+    entities of its kind with its name (case ignored); alternate name, view name and record
+    count decide between several. Documents that are empty or can't be read restore nothing.
+    Restored documents collapse one-element title and alternate-name lists to scalars.
+    Columns: entity_id, rank, match, annotations (null when nothing matched).
     """
     t = Tables(spark, tables_dir)
-    keys = ["title", "alternateName", "viewName", "recordCount"]
-    current = R.first_value(t.portal_entities, keys, ["file"])
-    snaps = t.file_versions.where(F.col("annotations").isNotNull()).select(
-        F.col("entity_id").alias("snap_entity"),
-        "version_number",
-        "modified_on",
-        "annotations",
-    )
-    snap_vals = R.first_value(
-        snaps.select(F.col("snap_entity").alias("entity_id"), F.lit("file").alias("kind"), F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("class_hint"), "annotations", "version_number", "modified_on")
-        .withColumn("entity_id", F.xxhash64("entity_id", "version_number")),
-        keys,
-        ["file"],
-    )
-    backup = (
-        snaps.withColumn("entity_id", F.xxhash64("snap_entity", "version_number"))
-        .join(snap_vals, "entity_id")
-        .select(F.struct("modified_on", "version_number", "snap_entity").alias("snapshot_ord"), "annotations", *keys)
-    )
-    restored = R.restore_from_backup(current.select("entity_id", *keys), backup)
-    collapsed = _collapse_scalars(restored.select("entity_id", "annotations"), ["title", "alternateName"])
-    return restored.drop("annotations").join(collapsed, "entity_id", "left")
+    kinds = ["dataset", "file"]
+    details = ["alternateName", "viewName", "recordCount"]
+    title = F.lower(F.trim("name")).alias("title")
+
+    ents = t.portal_entities.where(F.col("kind").isin(kinds))
+    current = ents.select("entity_id", "kind", title).join(R.first_value(ents, details), "entity_id", "left")
+    saved = t.annotation_backups.where(F.col("kind").isin(kinds)).withColumnRenamed("backup_id", "entity_id")
+    saved = with_entries(saved.withColumn("class_hint", F.lit(None).cast("string"))).where(F.size("entries") > 0).drop("entries")
+    documents = _collapse_scalars(saved.select("entity_id", "annotations"), ["title", "alternateName"])
+    backup = saved.select("entity_id", "kind", title).join(documents, "entity_id").join(R.first_value(saved, details), "entity_id", "left")
+    return R.restore_from_backup(current, backup.withColumnRenamed("entity_id", "snapshot_ord"), ["kind"])
 
 
 def _collapse_scalars(docs: DataFrame, keys: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ PORTAL_TABLES = (
     "file_versions",
     "container_members",
     "annotation_deltas",
+    "annotation_backups",
     "schema_fields",
     "schema_terms",
     "mapping_rules",
