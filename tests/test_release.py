@@ -238,3 +238,20 @@ def test_restore_reads_saved_documents_of_datasets_and_files(spark, entities, tm
         3: ("title_view", {"viewName": "B"}),
         4: ("none", None),
     }
+
+
+def test_release_is_checked_against_its_manifest(spark, entities, tmp_path):
+    tables = {
+        "portal_entities": entities([(5, "dataset", "d", None, None, None, None), (6, "dataset", "e", None, None, None, None), (10, "file", "a", 2, None, None, None)]),
+        "file_versions": spark.createDataFrame([(10, 1, "v1", None, None, "c", 1, "m", None)], VERSIONS),
+        "container_members": spark.createDataFrame([(5, 10, None, None), (5, 10, None, None)], MEMBERS),
+        "release_manifest": spark.createDataFrame(
+            [(1, 5, 10, "v1", 2), (2, 5, 10, "", 3), (3, 6, 10, "v2", None), (4, 6, 11, None, None)],
+            "item_id bigint, dataset_id bigint, file_id bigint, version_label string, folder_id bigint",
+        ),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = PR.verify_release(spark, str(tmp_path)).collect()
+    assert {r.item_id: r.issues for r in rows if r.item_id} == {1: "", 2: "parent", 3: "label;membership", 4: "missing;membership"}
+    assert {r.dataset_id: r.n_issues for r in rows if not r.item_id} == {5: 1, 6: 2}

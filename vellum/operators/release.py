@@ -242,8 +242,9 @@ def plan_release(entities: DataFrame, members: DataFrame, matches: DataFrame, lo
 def verify_release(expected: DataFrame, entities: DataFrame, versions: DataFrame, members: DataFrame) -> DataFrame:
     """Check expected files: they exist, their latest version carries the label, parent and membership hold.
 
-    ``expected``: file_id, label, parent_id, dataset_id (any may be null to skip a check).
-    Columns: file_id, issues (array of issue codes, empty when all checks pass), n_issues.
+    ``expected``: file_id, label, parent_id, dataset_id (all but the first may be null to skip a check).
+    Columns: those of ``expected``, issues (array of issue codes, empty when all checks pass), n_issues;
+    one row per expected row.
     """
     latest = versions.groupBy("entity_id").agg(F.max_by("version_label", "version_number").alias("latest_label"))
     ents = entities.select(F.col("entity_id").alias("file_id"), F.col("parent_id").alias("actual_parent"), F.lit(True).alias("exists"))
@@ -266,7 +267,7 @@ def verify_release(expected: DataFrame, entities: DataFrame, versions: DataFrame
             F.when(F.col("dataset_id").isNotNull() & F.col("member").isNull(), F.lit("membership")),
         )
     )
-    return j.select("file_id", issues.alias("issues"), F.size(issues).cast("int").alias("n_issues"))
+    return j.select(*expected.columns, issues.alias("issues"), F.size(issues).cast("int").alias("n_issues"))
 
 
 TITLE_KEYS = ["title", "alternateName", "viewName", "recordCount"]

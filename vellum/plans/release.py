@@ -64,45 +64,25 @@ def plan_release(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_release(spark: SparkSession, tables_dir: str, label: str | None = None) -> DataFrame:
-    """Check every dataset member file against the release it should carry.
+    """Check every file of the release manifest: it exists, with the label, folder and dataset that the manifest states.
 
-    Expected per member: it exists, its parent is the one the catalog records, it is a
-    member of the dataset, and its latest version carries ``label`` (default: the most
-    frequent latest label among the dataset's members, the release the dataset is on).
-    Columns: dataset_id, file_id, issues, n_issues; plus one total row per dataset
-    (file_id null) with the number of files that have issues.
+    ``label`` replaces the labels of the manifest. Items without a label or folder skip that check.
+    Columns: item_id, dataset_id, file_id, issues, n_issues; plus one total row per dataset
+    (item_id and file_id null) with the number of files that have issues.
     """
     t = Tables(spark, tables_dir)
-    ents = t.portal_entities
-    ds = ents.where(F.col("kind") == "dataset").select(F.col("entity_id").alias("dataset_id"))
-    edges = (
-        t.container_members.select(F.col("container_id").alias("dataset_id"), F.col("member_id").alias("file_id"))
-        .distinct()
-        .join(ds, "dataset_id", "left_semi")
-    )
-    files = ents.where(F.col("kind") == "file").select(F.col("entity_id").alias("file_id"), "parent_id")
-    latest = t.file_versions.groupBy("entity_id").agg(F.max_by("version_label", "version_number").alias("latest_label"))
-    if label is None:
-        per_ds = (
-            edges.join(latest.withColumnRenamed("entity_id", "file_id"), "file_id")
-            .where(F.col("latest_label").isNotNull() & (F.col("latest_label") != ""))
-            .groupBy("dataset_id", "latest_label")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("dataset_id")
-            .agg(F.max_by("latest_label", F.struct("n", "latest_label")).alias("label"))
-        )
-        expected = edges.join(per_ds, "dataset_id", "left")
-    else:
-        expected = edges.withColumn("label", F.lit(label))
-    expected = expected.join(files, "file_id", "left")
-    checked = R.verify_release(expected, ents, t.file_versions, t.container_members)
-    per_file = expected.select("dataset_id", "file_id").join(checked.dropDuplicates(["file_id"]), "file_id")
-    totals = per_file.groupBy("dataset_id").agg(F.count_if(F.col("n_issues") > 0).cast("int").alias("n_issues")).select(
-        "dataset_id", F.lit(None).cast("bigint").alias("file_id"), F.array().cast("array<string>").alias("issues"), "n_issues"
-    )
-    return per_file.select("dataset_id", "file_id", F.array_join("issues", ";").alias("issues"), "n_issues").unionByName(
-        totals.select("dataset_id", "file_id", F.lit("").alias("issues"), "n_issues")
+    expected = t.release_manifest.select(
+        "item_id",
+        "dataset_id",
+        "file_id",
+        (F.nullif("version_label", F.lit("")) if label is None else F.lit(label)).alias("label"),
+        F.col("folder_id").alias("parent_id"),
     )
+    checked = R.verify_release(expected, t.portal_entities, t.file_versions, t.container_members)
+    failed = F.count_distinct(F.when(F.col("n_issues") > 0, F.col("file_id")))
+    totals = checked.groupBy("dataset_id").agg(F.lit("").alias("issues"), failed.cast("int").alias("n_issues"))
+    items = checked.select("item_id", "dataset_id", "file_id", F.array_join("issues", ";").alias("issues"), "n_issues")
+    return items.unionByName(totals, allowMissingColumns=True)
 
 
 def restore_from_backup(spark: SparkSession, tables_dir: str) -> DataFrame:

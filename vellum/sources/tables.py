@@ -16,6 +16,7 @@ PORTAL_TABLES = (
     "container_members",
     "annotation_deltas",
     "annotation_backups",
+    "release_manifest",
     "schema_fields",
     "schema_terms",
     "mapping_rules",
