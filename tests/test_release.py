@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vellum.operators import curation as CU
 from vellum.operators import dictionary as D
 from vellum.operators import release as R
+from vellum.plans import curation as PC
 from vellum.plans import release as PR
 from vellum.sources.file_tree import inventory_files
 
@@ -255,3 +256,20 @@ def test_release_is_checked_against_its_manifest(spark, entities, tmp_path):
     rows = PR.verify_release(spark, str(tmp_path)).collect()
     assert {r.item_id: r.issues for r in rows if r.item_id} == {1: "", 2: "parent", 3: "label;membership", 4: "missing;membership"}
     assert {r.dataset_id: r.n_issues for r in rows if not r.item_id} == {5: 1, 6: 2}
+
+
+def test_partner_catalogue_is_read(spark, tmp_path):
+    # Records made up for the test: full, with single values in place of lists, and cut off.
+    records = [
+        """{"uid": "P1", "code": "c1", "groups": [{"name": "Pool", "code": "g"}, {"name": "", "code": "g2"}], "entry": {"heading": "H",
+        "authors": ["A, B", "C"], "tags": "x , y", "conditions": [{"label": "ALS"}, {"label": "PLS"}], "design": ["Trial"], "publisher": {"label": "Bank"}}}""",
+        '{"uid": "P2", "entry": {"heading": "I", "authors": "A, B", "tags": ["x"], "conditions": {"label": "ALS"}, "design": "Trial, Registry"}}',
+        '{"uid": "P3", "entry": {"head',
+    ]
+    spark.createDataFrame(list(enumerate(records)), "record_id long, record string").write.parquet(f"{tmp_path}/partner_catalogue.parquet")
+    columns = ["record_id", "sameAs", "title", "creator", "keywords", "disease", "collection", "studyType", "originalRepository"]
+    assert sorted(map(tuple, PC.harmonize_foreign_catalogue(spark, str(tmp_path)).select(columns).collect())) == [
+        (0, "partner:P1", "H", ["A, B", "C"], ["x", "y"], ["ALS", "PLS"], ["Pool", "g2"], ["Trial"], "Bank"),
+        (1, "partner:P2", "I", ["A, B"], ["x"], ["ALS"], ["Unknown"], ["Trial", "Registry"], "Partner Catalogue"),
+        (2, None, "Untitled", [], [], ["Unknown"], ["Unknown"], ["Unknown"], "Partner Catalogue"),
+    ]

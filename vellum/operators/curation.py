@@ -40,13 +40,19 @@ BACKFILL = [
 
 @dataclass(frozen=True)
 class PartnerField:
-    """A column of a harmonised dataset: where a partner's record has it, and what stands in for it."""
+    """A column of a harmonised dataset: where a partner's record has it, and what stands in for it.
+
+    If the items of a list are objects, ``item`` names the paths in them, best first. ``commas``
+    says that a list may be written as text with commas.
+    """
 
     name: str
     path: str
     default: str | None = None
     many: bool = False
     prefix: str = ""
+    item: tuple[str, ...] = ("$",)
+    commas: bool = True
 
 
 def _at(m: Column, key: str) -> Column:
@@ -151,8 +157,8 @@ def dataset_cards(entities: DataFrame, members: DataFrame) -> DataFrame:
 def harmonize_catalogue(records: DataFrame, fields: list[PartnerField]) -> DataFrame:
     """Turn a partner's nested records (column ``record``, JSON text) into dataset rows.
 
-    Each of ``fields`` gives a column: text, or a list if ``many``. Partners may write a list as
-    an array or as text with commas. Missing and blank values take the field's default; so do all values
+    Each of ``fields`` gives a column: text, or a list if ``many``; other columns stay. Partners may
+    write a list as an array, as its only item or as text with commas. Missing and blank values take the field's default; so do all values
     of a record that isn't JSON.
     """
     record = F.try_parse_json("record")
@@ -162,9 +168,18 @@ def harmonize_catalogue(records: DataFrame, fields: list[PartnerField]) -> DataF
         default = F.lit(field.default).cast("string")
         if not field.many:
             return F.coalesce(F.when(F.trim(text) != "", F.concat(F.lit(field.prefix), text)), default)
-        items = F.coalesce(F.try_variant_get(record, field.path, "array<string>"), F.split(text, ","))
+        listed = F.try_variant_get(record, field.path, "array<variant>")
+        single = F.array(F.try_variant_get(record, field.path, "variant"))
+
+        def item(x: Column) -> Column:
+            found = [F.try_variant_get(x, path, "string") for path in field.item]
+            return F.coalesce(*[F.when(F.trim(v) != "", v) for v in found])
+
+        items = F.transform(F.coalesce(listed, single), item)
+        if field.commas:
+            items = F.when(listed.isNull(), F.split(F.get(items, 0), ",")).otherwise(items)
         items = F.filter(F.transform(items, lambda x: F.trim(x)), lambda x: x != "")
         items = F.when(F.size(items) > 0, items).otherwise(F.array_compact(F.array(default)))
         return F.transform(items, lambda x: F.concat(F.lit(field.prefix), x))
 
-    return records.select(*[column(f).alias(f.name) for f in fields])
+    return records.select(*[c for c in records.columns if c != "record"], *[column(f).alias(f.name) for f in fields])

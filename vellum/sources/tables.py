@@ -17,6 +17,7 @@ PORTAL_TABLES = (
     "annotation_deltas",
     "annotation_backups",
     "release_manifest",
+    "partner_catalogue",
     "schema_fields",
     "schema_terms",
     "mapping_rules",
