@@ -273,3 +273,12 @@ def test_partner_catalogue_is_read(spark, tmp_path):
         (1, "partner:P2", "I", ["A, B"], ["x"], ["ALS"], ["Unknown"], ["Trial", "Registry"], "Partner Catalogue"),
         (2, None, "Untitled", [], [], ["Unknown"], ["Unknown"], ["Unknown"], "Partner Catalogue"),
     ]
+
+
+def test_local_files_stand_in_for_staged_ones(spark, entities, tmp_path):
+    rows = [(1, "project", "Proj", None, None, None, None), (2, "folder", "tables", 1, "Proj/tables", None, None), (10, "file", "Labs_2.csv", 2, None, None, None)]
+    entities(rows).write.parquet(f"{tmp_path}/portal_entities.parquet")
+    local = [(7, "labs-2.csv", "deliveries/Proj/batch-1/labs-2.csv"), (8, "diet.csv", "deliveries/Proj/batch-1/diet.csv"), (9, "x.csv", "deliveries/New/batch-1/x.csv")]
+    spark.createDataFrame(local, "listing_id long, name string, path string").write.parquet(f"{tmp_path}/local_listing.parquet")
+    got = {(r.project_id, r.status, r.release_id, r.staged_id, r.local_id) for r in PR.reconcile_three_way(spark, str(tmp_path)).collect()}
+    assert got == {(1, "matched", 10, None, 7), (1, "new_only", None, None, 8), (None, "new_only", None, None, 9)}

@@ -140,16 +140,13 @@ def reconcile_three_way(entities: DataFrame, local: DataFrame | None = None) ->
 
     Forms are the view names of released tables (else their name keys). Per project and
     form: ``matched`` when both a staged (or, with no staged files in the project, a local)
-    and a released file resolve to it, ``new_only`` with only a staged one, ``no_staging``
+    and a released file resolve to it, ``new_only`` without a released one, ``no_staging``
     with only a released one. The last file (highest id) per form and side wins.
     ``local``: entity_id, project_id, name.
-    Columns: project_id, form_name, status, release_id, staged_id.
+    Columns: project_id, form_name, status, release_id, staged_id, local_id.
     """
     rel = files_in_folder(entities, "tables").select("entity_id", "project_id", "name")
     stg = files_in_folder(entities, "staging").select("entity_id", "project_id", "name")
-    if local is not None:
-        has_staging = stg.select("project_id").distinct()
-        stg = stg.unionByName(local.select("entity_id", "project_id", "name").join(has_staging, "project_id", "left_anti"))
     views = first_value(entities, ["viewName"], ["file"])
     forms = (
         rel.join(views, "entity_id", "left")
@@ -158,15 +155,18 @@ def reconcile_three_way(entities: DataFrame, local: DataFrame | None = None) ->
         .groupBy("fkey")
         .agg(F.min("form_name").alias("form_name"))
     )
-    r = _resolve_forms(rel, forms).groupBy("project_id", "form_name").agg(F.max("entity_id").alias("release_id"))
-    s = _resolve_forms(stg, forms).groupBy("project_id", "form_name").agg(F.max("entity_id").alias("staged_id"))
-    j = r.join(s, ["project_id", "form_name"], "full_outer")
-    status = (
-        F.when(F.col("release_id").isNotNull() & F.col("staged_id").isNotNull(), "matched")
-        .when(F.col("staged_id").isNotNull(), "new_only")
-        .otherwise("no_staging")
-    )
-    return j.select("project_id", "form_name", status.alias("status"), "release_id", "staged_id")
+
+    def last(files: DataFrame, name: str) -> DataFrame:
+        return _resolve_forms(files, forms).groupBy("project_id", "form_name").agg(F.max("entity_id").alias(name))
+
+    delivered = last(stg, "staged_id").withColumn("local_id", F.lit(None).cast("bigint"))
+    if local is not None:
+        alone = local.select("entity_id", "project_id", "name").join(stg.select("project_id").distinct(), "project_id", "left_anti")
+        delivered = delivered.unionByName(last(alone, "local_id"), allowMissingColumns=True)
+    j = last(rel, "release_id").join(delivered, ["project_id", "form_name"], "full_outer")
+    found = F.coalesce("staged_id", "local_id").isNotNull()
+    status = F.when(F.col("release_id").isNotNull() & found, "matched").when(found, "new_only").otherwise("no_staging")
+    return j.select("project_id", "form_name", status.alias("status"), "release_id", "staged_id", "local_id")
 
 
 def plan_release(entities: DataFrame, members: DataFrame, matches: DataFrame, local: DataFrame | None = None) -> DataFrame:

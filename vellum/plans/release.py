@@ -53,7 +53,15 @@ def match_release_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.reconcile_three_way(Tables(spark, tables_dir).portal_entities)
+    """Staged, released and local files by form; the path of a local file names its project.
+
+    Local files of a project that the portal doesn't have are listed without a project.
+    """
+    t = Tables(spark, tables_dir)
+    projects = t.portal_entities.where(F.col("kind") == "project").groupBy(F.col("name").alias("project")).agg(F.min("entity_id").alias("project_id"))
+    project = F.regexp_extract("path", "^deliveries/(.*)/batch-[^/]*/[^/]*$", 1).alias("project")
+    local = t.local_listing.select(F.col("listing_id").alias("entity_id"), "name", project).join(projects, "project", "left")
+    return R.reconcile_three_way(t.portal_entities, local)
 
 
 def plan_release(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ PORTAL_TABLES = (
     "annotation_backups",
     "release_manifest",
     "partner_catalogue",
+    "local_listing",
     "schema_fields",
     "schema_terms",
     "mapping_rules",
