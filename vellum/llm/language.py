@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.operators.rules import checked_broadcast
+
 LONGEST = 3
 BITS = 15  # n-grams are hashed to 2 ** BITS places
 WINDOW = 1 << 20  # characters looked at together
@@ -86,7 +88,7 @@ def learn_languages(
     labelled = documents.where("text is not null and lang is not null")
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    drawn = labelled.join(counts, "lang").where(place * F.col("n") < per_language)
+    drawn = labelled.join(checked_broadcast(counts), "lang").where(place * F.col("n") < per_language)
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").select("lang", "text").limit(most)
 
     def flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,4 +130,5 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
                 langs[i] = model.languages[k]
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], names=["lang", "score"])
 
-    return best(text)
+    # Else Spark would run the model again for a filter on the result.
+    return best.asNondeterministic()(text)

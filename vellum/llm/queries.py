@@ -5,7 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import bpe, language, mixing, near_duplicates, neighbours, secret_scan, sharding, token_files, vector_duplicates
+from vellum.llm import (
+    bpe,
+    contamination,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    secret_scan,
+    sharding,
+    token_files,
+    vector_duplicates,
+    whitening,
+)
 from vellum.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +98,14 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold ten words in a row, or all words, of some benchmark item."""
+    documents, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return contamination.find_contamination(documents, benchmark, 10)
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of every vector on the four leading components, at unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), 4)
