@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.sources.states import written
+
 DEFAULT_BLOCK = 1 << 18
 
 
@@ -31,3 +33,19 @@ def number_within(df: DataFrame, group: list[str], order_col: str, out: str, blo
         .withColumn(out, (F.col("__off") + F.row_number().over(inner)).cast("long"))
         .drop(blk, "__off")
     )
+
+
+def ranked_within(df: DataFrame, group: list[str], order: list[str], out: str) -> DataFrame:
+    """Adds ``out``: 1-based rank of each row in its group by any columns, whatever the group's size.
+
+    Rows are dealt out by ranges of group and order, so a large group lies in many blocks. The
+    counts per block give each block its offset. ``group`` and ``order`` together must be unique.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = written(df.repartitionByRange(n, *group, *order).withColumn("__blk", F.spark_partition_id()), "ranked")
+    earlier = Window.partitionBy(*group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*group, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(*group, "__blk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    inner = Window.partitionBy(*group, "__blk").orderBy(*order)
+    ranks = ranged.withColumn("__rank", F.row_number().over(inner)).join(offsets, [*group, "__blk"])
+    return ranks.withColumn(out, (F.col("__off") + F.col("__rank")).cast("long")).drop("__blk", "__off", "__rank")

@@ -8,7 +8,7 @@ limits that Spark applies before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.missing import ID_MISSING_TOKENS, is_profile_missing
@@ -48,6 +48,11 @@ def count_records(st: StudyTables) -> DataFrame:
     return files.unionByName(total)
 
 
+def id_columns(st: StudyTables) -> DataFrame:
+    """Per file, the 0-based position ``id_pos`` of its participant column (null if it has none)."""
+    return _first_header_match(st.headers, "subj|uid", "id_pos")
+
+
 def participant_ids(st: StudyTables, pattern: str = "subj|uid") -> DataFrame:
     """(file_id, participant) pairs from each file's id column, missing tokens removed."""
     id_pos = _first_header_match(st.headers, pattern, "id_pos")
@@ -212,27 +217,35 @@ def present_cells(st: StudyTables) -> DataFrame:
     return st.line_cells.where(~is_profile_missing(F.col("value")))
 
 
-def infer_column_types(st: StudyTables, enum_threshold: int = 20) -> DataFrame:
-    """Per (file, column) the first type that holds for all non-missing values."""
-    v = F.col("value")
-    stats = present_cells(st).groupBy("file_id", "column_name").agg(
-        F.count(F.lit(1)).alias("n"),
+def type_evidence(v: Column) -> list[Column]:
+    """Aggregates telling which types hold for all values of a column; null values don't count."""
+    return [
         F.bool_and(F.lower(v).isin(BOOLEAN_TOKENS)).alias("all_bool"),
         F.bool_and(v.rlike(ISO_DATE_SHAPE)).alias("all_date"),
         F.bool_and(v.rlike(CANONICAL_INTEGER)).alias("all_int"),
-        F.bool_and(as_number(v).isNotNull()).alias("all_num"),
-        F.count_distinct(v).alias("nd"),
-    )
-    cols = st.line_cells.select("file_id", "column_name").distinct()
-    t = (
-        F.when(F.col("n").isNull(), "string")
+        F.bool_and(F.when(v.isNotNull(), as_number(v).isNotNull())).alias("all_num"),
+    ]
+
+
+def inferred_type(has_values: Column, n_distinct: Column, enum_threshold: int) -> Column:
+    """The first type that the evidence allows."""
+    return (
+        F.when(~has_values, "string")
         .when(F.col("all_bool"), "boolean")
         .when(F.col("all_date"), "date")
         .when(F.col("all_int"), "integer")
         .when(F.col("all_num"), "float")
-        .when(F.col("nd") <= enum_threshold, "enum")
+        .when(n_distinct <= enum_threshold, "enum")
         .otherwise("string")
     )
+
+
+def infer_column_types(st: StudyTables, enum_threshold: int = 20) -> DataFrame:
+    """Per (file, column) the first type that holds for all non-missing values."""
+    v = F.col("value")
+    stats = present_cells(st).groupBy("file_id", "column_name").agg(*type_evidence(v), F.count_distinct(v).alias("nd"))
+    cols = st.line_cells.select("file_id", "column_name").distinct()
+    t = inferred_type(F.col("nd").isNotNull(), F.col("nd"), enum_threshold)
     return cols.join(stats, ["file_id", "column_name"], "left").select("file_id", "column_name", t.alias("inferred_type"))
 
 

@@ -6,8 +6,16 @@ number of versions of one file.
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vellum.session import ship_by_value
+
+ship_by_value(__name__)
 
 
 def distinct_versions(versions: DataFrame) -> DataFrame:
@@ -109,3 +117,55 @@ def snapshot_memberships(members: DataFrame, versions: DataFrame, entities: Data
     return edges.join(top, "member_id", "left").select(
         "dataset_id", "member_id", F.lit(label).alias("label"), F.coalesce("v", "ent_v").cast("int").alias("pinned_version")
     )
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _settle(decisions: pa.Array, labels: pa.Array) -> pa.Array:
+    """Outcomes of each file's decisions, taken in order; every one sees the labels that the earlier ones left."""
+    found = []
+    for wanted, counted in zip(decisions.to_pylist(), labels.to_pylist(), strict=True):
+        held = Counter({x["version_label"]: x["n"] for x in counted or []})
+        outcomes = []
+        for d in wanted:
+            label, new = d["version_label"], d["new_label"]
+            outcome = "kept"
+            if label and held[label] > 1:
+                if d["action"] == "drop":
+                    outcome = "dropped"
+                    held[label] -= 1
+                elif d["action"] == "rename":
+                    outcome = "renamed" if new and new.strip() and not held[new] else "refused"
+                    if outcome == "renamed":
+                        held.update({label: -1, new: 1})
+            outcomes.append(outcome)
+        found.append(outcomes)
+    return pa.array(found, pa.list_(pa.string()))
+
+
+def resolve_repeated_labels(versions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Settle labels that a file uses more than once by decisions to drop or rename versions.
+
+    ``decisions``: entity_id, version_number, action, new_label. They apply in order of
+    version_number, each to what the earlier ones left. Only the decisions of a file and the
+    counts of the labels that they name meet in one task, not its history.
+    Columns: entity_id, version_number, version_label, outcome, conflict.
+    """
+    v = distinct_versions(versions).select("entity_id", "version_number", "version_label")
+    d = decisions.dropDuplicates(["entity_id", "version_number"]).join(v, ["entity_id", "version_number"])
+    named = d.select("entity_id", F.explode(F.array("version_label", "new_label")).alias("version_label")).distinct()
+    counts = v.join(named, ["entity_id", "version_label"], "left_semi").groupBy("entity_id", "version_label").agg(F.count(F.lit(1)).alias("n"))
+    labels = counts.groupBy("entity_id").agg(F.collect_list(F.struct("version_label", "n")).alias("labels"))
+    ordered = F.array_sort(F.collect_list(F.struct("version_number", "version_label", "action", "new_label")))
+    per_file = d.groupBy("entity_id").agg(ordered.alias("d")).join(labels, "entity_id", "left")
+    settled = per_file.select("entity_id", F.explode(F.arrays_zip("d", _settle("d", "labels").alias("outcome"))).alias("s"))
+    settled = settled.select("entity_id", "s.d.version_number", "s.d.new_label", "s.outcome")
+    label = F.when(F.col("outcome") == "renamed", F.col("new_label")).otherwise(F.col("version_label"))
+    result = v.join(settled, ["entity_id", "version_number"], "left").select(
+        "entity_id", "version_number", label.alias("version_label"), F.coalesce("outcome", F.lit("kept")).alias("outcome")
+    )
+    left = result.where((F.col("outcome") != "dropped") & (F.col("version_label") != ""))
+    twice = left.groupBy("entity_id", "version_label").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    conflict = F.col("n").isNotNull() & (F.col("outcome") != "dropped")
+    return result.join(twice, ["entity_id", "version_label"], "left").select(
+        "entity_id", "version_number", "version_label", "outcome", conflict.alias("conflict")
+    )

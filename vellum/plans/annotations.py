@@ -14,6 +14,7 @@ from vellum.operators import changes as C
 from vellum.operators import classify as K
 from vellum.operators import files as FL
 from vellum.operators import validation as V
+from vellum.operators.view_defaults import apply_view_defaults as merge_defaults
 from vellum.session import new_output_path
 from vellum.sources.annotations import ingest_annotations as parse_all
 from vellum.sources.tables import Tables
@@ -247,3 +248,9 @@ def split_disease_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.extract_citations(Tables(spark, tables_dir).portal_entities)
+
+
+def apply_view_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotations of files after merging in the default values of their form view."""
+    t = Tables(spark, tables_dir)
+    return merge_defaults(t.portal_entities, t.annotation_backups)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import profiling as P
+from vellum.operators import study_records as SR
+from vellum.operators.descriptors import describe_study_tables as describe
 from vellum.session import new_output_path
 from vellum.sources.study_tables import StudyTables, cells_from, study_table_quality as quality_of
 from vellum.sources.tables import Tables
@@ -136,3 +138,21 @@ def dominant_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_value_quantiles(study_tables(spark, tables_dir))
+
+
+def describe_study_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One metadata descriptor per study table, also written as JSON documents with example values."""
+    tables, documents = describe(study_tables(spark, tables_dir))
+    documents.select("document").write.text(new_output_path(spark, "table-documents"))
+    return tables
+
+
+def harmonize_study_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of all study tables on common fields, through the mapping rules and value translations."""
+    t = Tables(spark, tables_dir)
+    return SR.harmonize_study_records(study_tables(spark, tables_dir), t.mapping_rules, t.value_translations)
+
+
+def participant_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the portal holds for every participant of its studies."""
+    return SR.participant_inventory(study_tables(spark, tables_dir), Tables(spark, tables_dir).container_members)

@@ -19,6 +19,7 @@ PORTAL_TABLES = (
     "release_manifest",
     "partner_catalogue",
     "local_listing",
+    "label_decisions",
     "schema_fields",
     "schema_terms",
     "mapping_rules",
