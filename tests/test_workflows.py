@@ -102,3 +102,17 @@ def test_created_datasets_hold_their_folder_files(spark, tables_dir):
     }
     got = {r.project_id: r.n_members for r in created.collect()}
     assert {k: v for k, v in got.items() if v} == want
+    documents = {r.dataset_id: json.loads(r.annotations) for r in created.collect()}
+    assert all(d["title"] for d in documents.values())
+    assert sum(r.n_errors for r in created.collect()) < 3 * len(documents)
+
+
+def test_templates_derive_from_mapped_fields(spark, tables_dir):
+    docs = [json.loads(r.document) for r in PR.generate_file_templates(spark, tables_dir).collect()]
+    mapped = [d for d in docs if "nr-" in str(d.get("originalSubjectId")).lower()]
+    assert mapped and all(d.get("globalSubjectId") for d in mapped)
+
+
+def test_release_updates_carry_their_annotations(spark, tables_dir):
+    for r in PR.update_release_from_staging(spark, tables_dir).collect():
+        assert len(json.loads(r.annotations)) == r.n_fields > 0

@@ -16,6 +16,8 @@ from vellum.operators.matching import candidate_pairs
 
 # Trailing words dropped to form a name stem before matching ("Vital Signs Form" -> "vitalsigns").
 STEM_SUFFIXES = ["form", "file", "dataset", "data", "log", "table", "assessment"]
+# Units that end the name of a measured field ("weight_kg").
+UNITS = ["kg", "g", "mg", "cm", "mm", "ml", "l", "percent"]
 # Lower-cased label sets read as a boolean: strict ones always, lenient ones when asked for.
 STRICT_BOOLEAN_SETS = [["no", "yes"], ["false", "true"]]
 LENIENT_BOOLEAN_SETS = [["n", "y"], ["0", "1"], ["f", "t"], ["absent", "present"]]
@@ -151,9 +153,19 @@ def match_value_enums(parsed: DataFrame, schema_terms: DataFrame, boolean_rule:
     )
 
 
+def type_from_name(field: Column) -> Column:
+    """The schema type that the last word of a field's name stands for, null if it says nothing."""
+    last = F.element_at(F.split(F.lower(field), r"[^a-z0-9]+"), -1)
+    return F.when(last == "date", "date").when(last.isin(UNITS), "number").when(last.isin("count", "age", "year", "score"), "integer")
+
+
 def dictionary_drift(parsed: DataFrame, view_classes: DataFrame, schema_fields: DataFrame, ranges: DataFrame) -> DataFrame:
     """Dictionary fields the schema lacks, as proposals.
 
+    ``parsed``: dictionary_id, view_name, field, for fields with and without codes. The range of a
+    field without codes is that of a field with the same name and codes in another view, else the
+    type that its name stands for, else string.
+
     A field of a view linked to a class, whose letters-and-digits name no field of that
     class has, becomes ``add_attribute``; the fields of a view linked to no class become
     ``create_class`` under the view's PascalCase name. A (class, field) is proposed once.
@@ -175,12 +187,13 @@ def dictionary_drift(parsed: DataFrame, view_classes: DataFrame, schema_fields:
     )
     props = add.unionByName(create)
     first = props.groupBy("action", "class_name", "field").agg(F.min("view_name").alias("view_name"))
-    r = ranges.groupBy("view_name", "field").agg(F.min(F.struct("range_kind", "range_name")).alias("r"))
-    return first.join(r, ["view_name", "field"], "left").select(
-        "action",
-        "class_name",
-        "field",
-        F.coalesce(F.col("r.range_kind"), F.lit("string")).alias("range_kind"),
-        F.coalesce(F.col("r.range_name"), F.lit("string")).alias("range_name"),
-        "view_name",
+    r = ranges.groupBy("view_name", "field").agg(F.min(F.struct("range_kind", "range_name")).alias("own"))
+    elsewhere = ranges.groupBy("field").agg(F.min(F.struct("range_kind", "range_name")).alias("elsewhere"))
+    named = F.coalesce(type_from_name(F.col("field")), F.lit("string"))
+    found = F.coalesce("own", "elsewhere", F.struct(named.alias("range_kind"), named.alias("range_name")))
+    return (
+        first.join(r, ["view_name", "field"], "left")
+        .join(elsewhere, "field", "left")
+        .withColumn("range", found)
+        .select("action", "class_name", "field", "range.range_kind", "range.range_name", "view_name")
     )

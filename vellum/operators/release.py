@@ -173,11 +173,11 @@ def plan_release(entities: DataFrame, members: DataFrame, matches: DataFrame, lo
     """Route every staged file: a new version of its released file, an annotation-only update, or a new file.
 
     A matched staged file whose released file is a dataset member updates it: from the
-    staged content when the MD5 differs (or from a local file with the same name, case
-    ignored, when one is listed), else annotations only. Unmatched staged files are new:
+    staged content when the MD5 differs (or from the latest local file of the project with the
+    same match key, when one is listed), else annotations only. Unmatched staged files are new:
     moved into the project's ``tables`` folder under their name and added to the dataset
     that holds most of that folder's files.
-    ``local``: name, path.
+    ``local``: project_id, entity_id (later files have higher ones), name, path.
     Columns: staged_id, release_id, action, source, target_parent_id, target_name, dataset_id.
     """
     files = entities.where(F.col("kind") == "file").select("entity_id", "name", "parent_id", "content_md5")
@@ -185,15 +185,16 @@ def plan_release(entities: DataFrame, members: DataFrame, matches: DataFrame, lo
     ds = entities.where(F.col("kind") == "dataset").select(F.col("entity_id").alias("dataset_id"))
     edges = edges.join(ds, "dataset_id", "left_semi")
     m = matches.where(F.col("staged_id").isNotNull()).select("project_id", "release_id", "staged_id")
+    no_local = F.lit(None).cast("string").alias("local_path")
     st = files.select(F.col("entity_id").alias("staged_id"), F.col("name").alias("sname"), F.col("content_md5").alias("smd5"))
     rl = files.select(F.col("entity_id").alias("release_id"), F.col("parent_id").alias("rparent"), F.col("content_md5").alias("rmd5"))
     home = edges.groupBy("release_id").agg(F.min("dataset_id").alias("dataset_id"))
     j = m.join(st, "staged_id").join(rl, "release_id", "left").join(home, "release_id", "left")
     if local is not None:
-        lk = local.select(F.lower("name").alias("lname"), F.col("path").alias("local_path"))
-        j = j.join(lk.groupBy("lname").agg(F.min("local_path").alias("local_path")), F.lower(F.col("sname")) == F.col("lname"), "left")
+        found = local.groupBy("project_id", match_key(F.col("name")).alias("key")).agg(F.max_by("path", "entity_id").alias("local_path"))
+        j = j.withColumn("key", match_key(F.col("sname"))).join(found, ["project_id", "key"], "left")
     else:
-        j = j.withColumn("local_path", F.lit(None).cast("string"))
+        j = j.select("*", no_local)
     existing = j.where(F.col("release_id").isNotNull() & F.col("dataset_id").isNotNull())
     differs = ~F.coalesce(F.col("smd5") == F.col("rmd5"), F.lit(False))
     upd = existing.select(

@@ -7,6 +7,8 @@ once to fresh folders under the session's work folder and read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ from vellum.operators import profiling as P
 from vellum.operators import release as R
 from vellum.operators import validation as V
 from vellum.operators import variants as VT
-from vellum.operators.rules import checked_broadcast, class_fields
+from vellum.operators.rules import checked_broadcast, class_fields, class_terms
 from vellum.session import new_output_path
 from vellum.sources.annotations import with_entries
+from vellum.sources.states import written
 from vellum.sources.study_tables import StudyTables
 from vellum.sources.tables import Tables
 from vellum.sources.variants import ingest_variants
@@ -52,23 +55,27 @@ def match_release_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.match_release_files(Tables(spark, tables_dir).portal_entities)
 
 
+def _local_files(t: Tables) -> DataFrame:
+    """Locally delivered files; the path names their project (null if the portal doesn't have it)."""
+    projects = t.portal_entities.where(F.col("kind") == "project").groupBy(F.col("name").alias("project")).agg(F.min("entity_id").alias("project_id"))
+    project = F.regexp_extract("path", "^deliveries/(.*)/batch-[^/]*/[^/]*$", 1).alias("project")
+    return t.local_listing.select(F.col("listing_id").alias("entity_id"), "name", "path", project).join(projects, "project", "left")
+
+
 def reconcile_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged, released and local files by form; the path of a local file names its project.
+    """Staged, released and local files by form.
 
     Local files of a project that the portal doesn't have are listed without a project.
     """
     t = Tables(spark, tables_dir)
-    projects = t.portal_entities.where(F.col("kind") == "project").groupBy(F.col("name").alias("project")).agg(F.min("entity_id").alias("project_id"))
-    project = F.regexp_extract("path", "^deliveries/(.*)/batch-[^/]*/[^/]*$", 1).alias("project")
-    local = t.local_listing.select(F.col("listing_id").alias("entity_id"), "name", project).join(projects, "project", "left")
-    return R.reconcile_three_way(t.portal_entities, local)
+    return R.reconcile_three_way(t.portal_entities, _local_files(t))
 
 
 def plan_release(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route every staged study table: new version, annotation-only update, or new file."""
+    """Route every staged study table: new version (from a local file if there is one), annotation-only update, or new file."""
     t = Tables(spark, tables_dir)
     matches = R.match_release_files(t.portal_entities)
-    return R.plan_release(t.portal_entities, t.container_members, matches)
+    return R.plan_release(t.portal_entities, t.container_members, matches, _local_files(t))
 
 
 def verify_release(spark: SparkSession, tables_dir: str, label: str | None = None) -> DataFrame:
@@ -200,6 +207,10 @@ def _text_value(text: Column) -> Column:
     return F.struct(F.lit(False).alias("is_list"), F.array(text).alias("vals"), F.array(F.lit("string")).alias("types"))
 
 
+def _number_value(number: int) -> Column:
+    return F.struct(F.lit(False).alias("is_list"), F.array(F.lit(str(number))).alias("vals"), F.array(F.lit("integer")).alias("types"))
+
+
 def assemble_documents(layers: DataFrame) -> DataFrame:
     """One JSON document per entity from layered values.
 
@@ -235,7 +246,8 @@ def generate_file_templates(spark: SparkSession, tables_dir: str, project_ids: l
 
     Layers, first filled wins per key: the stored annotations; values derived from the
     name (file format), the variant folder and the VCF records (variant types), the
-    subject metadata mapped by the ordered rules, and the templated fields; then the class
+    subject metadata mapped by the ordered rules, and the templated fields (which read all
+    of these); then the class
     template's typed defaults, so every class field is present.
     Columns: entity_id, project_id, class_name, document, n_keys.
     """
@@ -253,10 +265,10 @@ def generate_file_templates(spark: SparkSession, tables_dir: str, project_ids: l
         "entity_id", F.lit("fileFormat").alias("key"), _text_value(file_format(extension(F.col("name")))).alias("v")
     ).where(F.col("v.vals")[0].isNotNull())
     subjects = P.consolidate_subjects(P.subject_tables(t.study_lines, t.portal_entities))
-    mapped = M.map_subject_metadata(ents, subjects, t.mapping_rules, t.value_translations).join(scope, "entity_id", "left_semi").select(
-        "entity_id", F.col("field").alias("key"), _text_value(F.col("value")).alias("v")
-    )
-    derived = M.derive_template_fields(ents, t.mapping_rules).join(scope, "entity_id", "left_semi").select(
+    by_subject = M.map_subject_metadata(ents, subjects, t.mapping_rules, t.value_translations).join(scope, "entity_id", "left_semi")
+    by_subject = written(by_subject, "mapped-fields")
+    mapped = by_subject.select("entity_id", F.col("field").alias("key"), _text_value(F.col("value")).alias("v"))
+    derived = M.derive_template_fields(ents, t.mapping_rules, by_subject).join(scope, "entity_id", "left_semi").select(
         "entity_id", F.col("field").alias("key"), _text_value(F.col("value")).alias("v")
     )
     records = ingest_variants(t.variant_lines)
@@ -295,9 +307,43 @@ def apply_file_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     patch = accepted.join(changed_keys, ["entity_id", "key"], "left_semi")
     patched = C.patch_entities(ents.select("entity_id", "annotations"), patch)
     state = ents.drop("annotations").join(patched.select("entity_id", "annotations"), "entity_id")
-    written = _write_read(spark, state, "catalog-state")
+    next_state = _write_read(spark, state, "catalog-state")
     n = changed_keys.groupBy("entity_id").agg(F.count(F.lit(1)).cast("int").alias("n_changed"))
-    return written.join(n, "entity_id").select("entity_id", "n_changed", "annotations")
+    return next_state.join(n, "entity_id").select("entity_id", "n_changed", "annotations")
+
+
+def dataset_documents(datasets: DataFrame, members: DataFrame, entities: DataFrame, schema_fields: DataFrame, schema_terms: DataFrame) -> DataFrame:
+    """Annotation documents of new datasets: their class template, filled from their member files.
+
+    A list field gets the members' distinct items, any other field the first member's value. In
+    fields with a vocabulary only its terms count, in their own spelling.
+    ``cohort_count`` is the largest participant count of a member; a dataset covers one study.
+    ``datasets``: classed entities. ``members``: container_id, member_id.
+    Columns: entity_id, document, n_keys.
+    """
+    fields = checked_broadcast(class_fields(schema_fields).select("class_name", F.col("field_name").alias("key"), "value_type", "ordinal"))
+    values = A.clean_values(A.entity_annotations(entities, ["file"])).withColumn("key", F.when(F.col("key") == "participantCount", "cohort_count").otherwise(F.col("key")))
+    classes = datasets.select(F.col("entity_id").alias("container_id"), F.col("class_hint").alias("class_name"))
+    held = members.join(classes, "container_id").join(values.withColumnRenamed("entity_id", "member_id"), "member_id").join(fields, ["class_name", "key"])
+    items = held.select("container_id", "class_name", "key", "value_type", "member_id", F.explode(F.arrays_zip(F.col("vals").alias("v"), F.col("types").alias("t"))).alias("i"))
+    terms = class_terms(schema_terms).withColumnRenamed("field_name", "key")
+    spelled = terms.groupBy("class_name", "key", F.lower("term").alias("said")).agg(F.min("term").alias("term"))
+    listed = terms.select("class_name", "key", F.lit(True).alias("listed")).distinct()
+    items = items.withColumn("said", F.lower(F.trim("i.v"))).join(spelled, ["class_name", "key", "said"], "left").join(listed, ["class_name", "key"], "left")
+    items = items.where("listed is null or term is not null").withColumn("i", F.struct(F.coalesce("term", "i.v").alias("v"), F.col("i.t").alias("t")))
+    filled = items.groupBy(F.col("container_id").alias("entity_id"), "key", "value_type").agg(
+        F.array_sort(F.collect_set("i")).alias("all"), F.min_by("i", F.struct("member_id", "i")).alias("first"), F.max(F.col("i.v").try_cast("bigint")).alias("most")
+    )
+    is_list = F.col("value_type") == "array"
+    chosen = F.when(is_list, F.col("all")).when(F.col("key") == "cohort_count", F.array(F.struct(F.col("most").cast("string").alias("v"), F.lit("integer").alias("t"))))
+    chosen = F.coalesce(chosen, F.array("first"))
+    from_members = filled.select("entity_id", "key", F.lit(2).alias("layer"), is_list.alias("is_list"), chosen["v"].alias("vals"), chosen["t"].alias("types"))
+    facts = datasets.select("entity_id", F.col("class_hint").alias("class_name"), F.explode(F.create_map(F.lit("title"), _text_value(F.col("name")), F.lit("study_count"), _number_value(1))).alias("key", "v"))
+    facts = facts.join(fields, ["class_name", "key"], "left_semi").select("entity_id", "key", F.lit(1).alias("layer"), "v.*")
+    template = A.apply_class_template(datasets, schema_fields).select("entity_id", F.col("class_name"), F.col("field").alias("key"), F.lit(3).alias("layer"), "is_list", "vals", "types")
+    layers = template.drop("class_name").unionByName(from_members).unionByName(facts)
+    order = datasets.select("entity_id", F.col("class_hint").alias("class_name")).join(fields, "class_name").select("entity_id", "key", F.col("ordinal").cast("long").alias("ord"))
+    return assemble_documents(layers.join(order, ["entity_id", "key"]))
 
 
 def create_dataset_release(
@@ -306,11 +352,11 @@ def create_dataset_release(
     """Build one dataset per project folder of the given name and plan its release.
 
     Each folder's files become the members of a new dataset named after the project and
-    folder. The dataset is classed by name, given its class template and validated;
-    membership and a version snapshot (each member pinned to its latest version) are
-    written; files outside the folder that the project's staging folder holds are planned
-    to move into it. Columns: dataset_id, project_id, name, class_name, n_members,
-    n_template_fields, status, n_errors, snapshot_label, n_moves.
+    folder. The dataset is classed by name, its class template is filled from the members and
+    validated; membership and a version snapshot (each member pinned to its latest version)
+    are written, and so are the moves of the files that the project's staging folder holds.
+    Columns: dataset_id, project_id, name, class_name, n_members, n_template_fields, status,
+    n_errors, snapshot_label, n_moves, annotations.
     """
     t = Tables(spark, tables_dir)
     ents = t.portal_entities
@@ -334,15 +380,17 @@ def create_dataset_release(
         F.lit("{}").alias("annotations"),
     )
     classed = _classed(ds_entities)
-    template = A.apply_class_template(classed, t.schema_fields).groupBy("entity_id").agg(F.count(F.lit(1)).alias("n_template_fields"))
-    status = V.entity_validation_status(classed, t.container_members, t.schema_fields, t.schema_terms).where(
-        F.col("level") == "entity"
-    ).select("entity_id", "status", "n_errors")
     files = ents.where(F.col("kind") == "file").select(F.col("entity_id").alias("member_id"), F.col("parent_id").alias("folder_id"))
     members = new_ds.select(F.col("entity_id").alias("container_id"), "folder_id").join(files, "folder_id").select(
         "container_id", "member_id", F.to_timestamp(F.lit(stamp)).alias("added_on")
     )
     members = _write_read(spark, members, "release-members")
+    documents = written(dataset_documents(classed, members, ents, t.schema_fields, t.schema_terms), "dataset-documents")
+    documents = documents.select("entity_id", F.col("document").alias("annotations"), F.col("n_keys").alias("n_template_fields"))
+    described = classed.drop("annotations").join(documents.select("entity_id", "annotations"), "entity_id")
+    status = V.entity_validation_status(described, t.container_members, t.schema_fields, t.schema_terms).where(
+        F.col("level") == "entity"
+    ).select("entity_id", "status", "n_errors")
     latest = t.file_versions.groupBy("entity_id").agg(F.max("version_number").alias("pinned_version"))
     snapshot = members.join(latest.withColumnRenamed("entity_id", "member_id"), "member_id", "left").select(
         F.col("container_id").alias("dataset_id"), "member_id", F.lit(label).alias("label"), "pinned_version"
@@ -355,14 +403,15 @@ def create_dataset_release(
         ents.where(F.col("kind") == "file")
         .select("entity_id", F.col("parent_id").alias("staging_id"))
         .join(staging, "staging_id")
-        .groupBy("project_id")
-        .agg(F.count(F.lit(1)).alias("n_moves"))
+        .join(folders, "project_id")
+        .select("entity_id", "project_id", F.col("staging_id").alias("from_id"), F.col("folder_id").alias("to_id"))
     )
+    moves = written(moves, "release-moves").groupBy("project_id").agg(F.count_distinct("entity_id").alias("n_moves"))
     n_members = members.groupBy(F.col("container_id").alias("entity_id")).agg(F.count(F.lit(1)).alias("n_members"))
     return (
         new_ds.join(classed.select("entity_id", F.col("class_hint").alias("class_name")), "entity_id")
         .join(n_members, "entity_id", "left")
-        .join(template, "entity_id", "left")
+        .join(documents, "entity_id", "left")
         .join(status, "entity_id", "left")
         .join(moves, "project_id", "left")
         .select(
@@ -376,19 +425,20 @@ def create_dataset_release(
             "n_errors",
             F.lit(label).alias("snapshot_label"),
             F.coalesce("n_moves", F.lit(0)).cast("long").alias("n_moves"),
+            "annotations",
         )
     )
 
 
-def update_release_from_staging(spark: SparkSession, tables_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+def update_release_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan a release update from the staging folders.
 
-    Staged study tables are matched to released ones; per matched pair the annotation
-    layers merge (release, then staging, then the class template, first filled wins per
-    key) and multi-subject staged tables contribute the distinct translated values of
-    their mapped columns. Matched pairs whose content differs get a new version with the
-    label; unmatched staged tables become new files.
-    Columns: release_id, staged_id, strategy, action, next_version, n_fields, n_rollup_fields.
+    Staged study tables are matched to released ones. Each gets one annotation document; per
+    key the first filled layer wins: the released file, the staged file, the distinct
+    translated values of a multi-subject table's mapped columns, the class template. Matched
+    pairs whose content differs get a new version; unmatched staged tables become new files.
+    Columns: release_id, staged_id, strategy, action, next_version, n_fields, n_rollup_fields,
+    annotations.
     """
     t = Tables(spark, tables_dir)
     ents = _classed(t.portal_entities)
@@ -397,32 +447,33 @@ def update_release_from_staging(spark: SparkSession, tables_dir: str, label: str
     ann = A.entity_annotations(ents, ["file"]).where(~F.col("key").startswith("_")).select(
         "entity_id", "key", F.col("key_ord").cast("long").alias("ord"), "is_list", "vals", "types"
     )
-    rel_layer = pairs.where(F.col("release_id").isNotNull()).select("release_id").join(
-        ann.withColumnRenamed("entity_id", "release_id"), "release_id"
-    ).withColumn("layer", F.lit(1))
-    stg_layer = pairs.where(F.col("release_id").isNotNull()).select("release_id", "staged_id").join(
-        ann.withColumnRenamed("entity_id", "staged_id"), "staged_id"
-    ).drop("staged_id").withColumn("layer", F.lit(2))
-    tpl = A.apply_class_template(
-        ents.join(pairs.select(F.col("release_id").alias("entity_id")), "entity_id", "left_semi"), t.schema_fields
-    ).where(F.col("is_default")).select(
-        F.col("entity_id").alias("release_id"), F.col("field").alias("key"), F.lit(1 << 20).cast("long").alias("ord"), "is_list", "vals", "types", F.lit(3).alias("layer")
-    )
-    merged = assemble_documents(
-        rel_layer.unionByName(stg_layer).unionByName(tpl).withColumnRenamed("release_id", "entity_id")
-    ).select(F.col("entity_id").alias("release_id"), F.col("n_keys").alias("n_fields"))
+    # Layers by staged file: what is released, what was delivered, what the table's rows say, the template.
+    target = F.coalesce("release_id", "staged_id").alias("target_id")
+    of_release = ann.withColumnRenamed("entity_id", "release_id").join(pairs.select("release_id", "staged_id"), "release_id").drop("release_id")
+    of_staged = ann.withColumnRenamed("entity_id", "staged_id").join(pairs.select("staged_id"), "staged_id")
     st = StudyTables(t.study_lines, t.portal_entities)
-    multi = P.subject_cardinality(st).where(F.col("cardinality") == "multi").select("file_id")
-    rolled = M.rollup_file_contents(st.line_cells, multi, t.mapping_rules, t.value_translations).groupBy(
-        F.col("file_id").alias("staged_id")
-    ).agg(F.count(F.lit(1)).cast("int").alias("n_rollup_fields"))
+    multi = P.subject_cardinality(st).where(F.col("cardinality") == "multi").select("file_id").join(pairs.select(F.col("staged_id").alias("file_id")), "file_id", "left_semi")
+    rolled = written(M.rollup_file_contents(st.line_cells, multi, t.mapping_rules, t.value_translations), "rolled-up-values")
+    of_rows = rolled.select(
+        F.col("file_id").alias("staged_id"), F.col("field").alias("key"), F.lit(1 << 19).cast("long").alias("ord"), F.lit(True).alias("is_list"), "vals", F.transform("vals", lambda _: F.lit("string")).alias("types")
+    )
+    targets = pairs.select("staged_id", target)
+    template = A.apply_class_template(ents.join(targets.select(F.col("target_id").alias("entity_id")), "entity_id", "left_semi"), t.schema_fields)
+    of_class = template.where(F.col("is_default")).withColumnRenamed("entity_id", "target_id").join(targets, "target_id").select(
+        "staged_id", F.col("field").alias("key"), F.lit(1 << 20).cast("long").alias("ord"), "is_list", "vals", "types"
+    )
+    layers = [layer.withColumn("layer", F.lit(i)) for i, layer in enumerate((of_release, of_staged, of_rows, of_class))]
+    merged = assemble_documents(reduce(DataFrame.unionByName, layers).withColumnRenamed("staged_id", "entity_id")).select(
+        F.col("entity_id").alias("staged_id"), F.col("n_keys").alias("n_fields"), F.col("document").alias("annotations")
+    )
+    rolled = rolled.groupBy(F.col("file_id").alias("staged_id")).agg(F.count(F.lit(1)).cast("int").alias("n_rollup_fields"))
     md5 = t.portal_entities.select("entity_id", "content_md5")
     latest = t.file_versions.groupBy("entity_id").agg(F.max("version_number").alias("v"))
     j = (
         pairs.join(md5.select(F.col("entity_id").alias("staged_id"), F.col("content_md5").alias("smd5")), "staged_id", "left")
         .join(md5.select(F.col("entity_id").alias("release_id"), F.col("content_md5").alias("rmd5")), "release_id", "left")
         .join(latest.select(F.col("entity_id").alias("release_id"), "v"), "release_id", "left")
-        .join(merged, "release_id", "left")
+        .join(merged, "staged_id", "left")
         .join(rolled, "staged_id", "left")
     )
     differs = ~F.coalesce(F.col("smd5") == F.col("rmd5"), F.lit(False))
@@ -435,4 +486,5 @@ def update_release_from_staging(spark: SparkSession, tables_dir: str, label: str
         F.when(F.col("release_id").isNotNull() & differs, F.coalesce(F.col("v"), F.lit(0)) + 1).cast("int").alias("next_version"),
         F.coalesce("n_fields", F.lit(0)).cast("int").alias("n_fields"),
         F.coalesce("n_rollup_fields", F.lit(0)).cast("int").alias("n_rollup_fields"),
+        "annotations",
     )
