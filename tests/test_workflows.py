@@ -107,8 +107,8 @@ def test_created_datasets_hold_their_folder_files(spark, tables_dir):
     assert sum(r.n_errors for r in created.collect()) < 3 * len(documents)
 
 
-def test_templates_derive_from_mapped_fields(spark, tables_dir):
-    docs = [json.loads(r.document) for r in PR.generate_file_templates(spark, tables_dir).collect()]
+def test_templates_derive_from_mapped_fields(spark):
+    docs = [json.loads(r.document) for r in PR.generate_file_templates(spark, data_dir("sf0.001")).collect()]
     mapped = [d for d in docs if "nr-" in str(d.get("originalSubjectId")).lower()]
     assert mapped and all(d.get("globalSubjectId") for d in mapped)
 

@@ -3,7 +3,7 @@
 Spark has no built-in for this score (``levenshtein`` is a different measure), so the
 ratio is computed by a vectorized pandas UDF with the standard library's
 ``difflib.SequenceMatcher`` (junk heuristic off). It is only ever applied to candidate
-pairs that already passed the lossless length bound ``2*min(a, b)/(a + b) >= threshold``.
+pairs that already passed two lossless bounds: on their lengths and on the letters they share.
 """
 
 from __future__ import annotations
@@ -37,6 +37,17 @@ def length_bound_ok(a: Column, b: Column, threshold: float) -> Column:
     return (2 * F.least(la, lb)) >= F.lit(threshold) * (la + lb)
 
 
+def letters(text: Column) -> Column:
+    """The characters of a text, each with its number among its equals, so that all differ."""
+    found = F.array_sort(F.regexp_extract_all(text, F.lit("(?s)."), 0))
+    return F.transform(found, lambda c, i: F.concat(c, i - F.array_position(found, c)))
+
+
+def shared_letters_ok(a: Column, b: Column, threshold: float) -> Column:
+    """Necessary condition for ratio >= threshold, from ``letters`` of both texts: what matches is shared."""
+    return (2 * F.size(F.array_intersect(a, b))) >= F.lit(threshold) * (F.size(a) + F.size(b))
+
+
 def length_band(length: Column, threshold: float) -> Column:
     """Band number such that strings able to reach ``threshold`` lie in the same or next band.
 

@@ -1,26 +1,30 @@
 """Matching released files to staged deliveries and merging their annotation layers.
 
-Fuzzy matching never forms all pairs of a project: candidates are joined on the project
-and a geometric length band (a lossless bound for the similarity threshold), scored with
-the similarity UDF, filtered by the threshold, and only then claimed greedily per project
-with ``applyInPandas`` over the surviving edges.
+Candidates are joined on the project and a geometric length band, and must share enough
+letters (lossless bounds for the similarity threshold) before the similarity UDF scores them.
+The surviving pairs are claimed greedily, in blocks of a bounded number of pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.jsonvalue import value_json
 from vellum.functions.missing import is_blank_value
 from vellum.functions.names import match_key, stem_key
-from vellum.functions.similarity import length_band, length_bound_ok, similarity_ratio
+from vellum.functions.similarity import length_band, length_bound_ok, letters, shared_letters_ok, similarity_ratio
 from vellum.operators.annotations import apply_class_template, entity_annotations
 from vellum.session import ship_by_value
+from vellum.sources.states import written
 
 ship_by_value(__name__)
 
+PAIRS_PER_TASK = 1_000_000
+
 
 def files_in_folder(entities: DataFrame, folder_name: str) -> DataFrame:
     """Files whose parent folder has the given name: entity_id, name, project_id (the folder's parent)."""
@@ -111,13 +115,14 @@ def candidate_pairs(left: DataFrame, right: DataFrame, by: str, threshold: float
     Inputs: (id, key, by). Each right row is copied into its own band and both neighbours;
     a left row meets each right row within the length bound in exactly one band.
     """
-    lb = left.withColumn("band", length_band(F.length("key"), threshold))
-    rb = right.withColumn("band0", length_band(F.length("key"), threshold)).withColumn(
+    lb = left.withColumn("letters", letters(F.col("key"))).withColumn("band", length_band(F.length("key"), threshold))
+    rb = right.withColumn("letters", letters(F.col("key"))).withColumn("band0", length_band(F.length("key"), threshold)).withColumn(
         "band", F.explode(F.array(F.col("band0") - 1, F.col("band0"), F.col("band0") + 1))
     ).drop("band0")
-    l2 = lb.select(F.col("id").alias("left_id"), F.col("key").alias("lkey"), by, "band")
-    r2 = rb.select(F.col("id").alias("right_id"), F.col("key").alias("rkey"), by, "band")
+    l2 = lb.select(F.col("id").alias("left_id"), F.col("key").alias("lkey"), F.col("letters").alias("l_letters"), by, "band")
+    r2 = rb.select(F.col("id").alias("right_id"), F.col("key").alias("rkey"), F.col("letters").alias("r_letters"), by, "band")
     j = l2.join(r2, [by, "band"]).where(length_bound_ok(F.col("lkey"), F.col("rkey"), threshold))
+    j = j.where(shared_letters_ok(F.col("l_letters"), F.col("r_letters"), threshold)).drop("l_letters", "r_letters")
     j = j.where(F.col("left_id") < F.col("right_id")) if ascending else j
     keys = j.select("lkey", "rkey").distinct().withColumn("score", similarity_ratio("lkey", "rkey"))
     return (
@@ -128,6 +133,28 @@ def candidate_pairs(left: DataFrame, right: DataFrame, by: str, threshold: float
     )
 
 
+def claim_in_blocks(pairs: DataFrame, left: str, right: str, claim: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Let the ``left`` files of each project claim ``right`` files one after the other, in id order.
+
+    ``claim`` settles some of a project's pairs in one task. A project with more than
+    ``PAIRS_PER_TASK`` pairs is settled in blocks of its left files; each block only gets what the
+    earlier ones left, so the result is that of a single pass.
+    """
+    pairs = written(pairs, "claimable-pairs")
+    per_file = pairs.groupBy("project_id", left).agg(F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("project_id").orderBy(left).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_file.withColumn("block", F.floor(F.coalesce(F.sum("n").over(so_far), F.lit(0)) / PAIRS_PER_TASK)).drop("n")
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    if last == 0:
+        return pairs.groupBy("project_id").applyInPandas(claim, schema)
+    pairs = written(pairs.join(blocks, ["project_id", left]), "claimable-blocks")
+    claimed = pairs.sparkSession.createDataFrame([], schema)
+    for block in range(last + 1):
+        free = pairs.where(F.col("block") == block).drop("block").join(claimed.select(F.col("staged_id").alias(right)), right, "left_anti")
+        claimed = claimed.unionByName(written(free.groupBy("project_id").applyInPandas(claim, schema), "claims"))
+    return claimed
+
+
 def _claim(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["left_id", "score", "right_id"], ascending=[True, False, True])
     claimed, taken, out = set(), set(), []
@@ -149,7 +176,7 @@ def fuzzy_name_join(entities: DataFrame, threshold: float = 0.82) -> DataFrame:
         F.col("entity_id").alias("id"), match_key(F.col("name")).alias("key"), "project_id"
     )
     edges = candidate_pairs(rel, stg, "project_id", threshold)
-    return edges.groupBy("project_id").applyInPandas(_claim, "release_id bigint, staged_id bigint, score double")
+    return claim_in_blocks(edges, "left_id", "right_id", _claim, "release_id bigint, staged_id bigint, score double")
 
 
 def near_duplicate_names(entities: DataFrame, threshold: float = 0.9) -> DataFrame:

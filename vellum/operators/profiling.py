@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions.missing import ID_MISSING_TOKENS, is_profile_missing
 from vellum.functions.names import strip_last_suffix
+from vellum.operators.ordering import ranked_within
 from vellum.operators.rules import checked_broadcast
 from vellum.sources.study_tables import StudyTables
 
@@ -275,10 +276,9 @@ def example_values(st: StudyTables, n: int = 5) -> DataFrame:
         types.where(F.col("inferred_type").isin("integer", "float")), ["file_id", "column_name"], "left_semi"
     ).withColumn("x", F.col("value").try_cast("double"))
     g = ["file_id", "column_name"]
-    wn = Window.partitionBy(*g).orderBy("x", "value")
+    numeric = ranked_within(numeric, g, ["x", "value"], "rank").withColumn("i", F.col("rank") - 1)
     numeric = (
-        numeric.withColumn("i", F.row_number().over(wn) - 1)
-        .withColumn("d", F.count(F.lit(1)).over(Window.partitionBy(*g)))
+        numeric.join(numeric.groupBy(*g).agg(F.count(F.lit(1)).alias("d")), g)
         .withColumn("s", F.greatest(F.lit(1), F.floor(F.col("d") / n)))
         .where((F.col("i") % F.col("s") == 0) & (F.col("i") < F.col("s") * n))
         .select(*g, (F.col("i") / F.col("s") + 1).cast("int").alias("pos"), "value")

@@ -2,8 +2,8 @@
 
 Released study tables sit in each project's ``tables`` folder and newly delivered copies in
 its ``staging`` folder, under perturbed names. Candidate pairs come from equi-joins on
-normalised keys and from the length-banded similarity join; only the surviving edges of a
-project are claimed greedily, one project per task, with ``applyInPandas``.
+normalised keys and from the length-banded similarity join; only the surviving pairs are
+claimed greedily, a bounded number of them per task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vellum.functions.missing import is_blank_value
 from vellum.functions.names import match_key, stem_key
 from vellum.operators.annotations import entity_annotations
-from vellum.operators.matching import candidate_pairs, files_in_folder
+from vellum.operators.matching import candidate_pairs, claim_in_blocks, files_in_folder
 from vellum.session import ship_by_value
 
 ship_by_value(__name__)
@@ -96,8 +96,8 @@ def match_release_files(entities: DataFrame, threshold: float = 0.82) -> DataFra
         .select("project_id", "release_id", "staged_id", F.lit(4).alias("rank"), F.lit(0.0).alias("score"))
     )
     edges = exact.unionByName(fuzzy).unionByName(by_view).unionByName(same_id)
-    claimed = edges.groupBy("project_id").applyInPandas(
-        _claim_cascade, "project_id bigint, release_id bigint, staged_id bigint, strategy string, score double"
+    claimed = claim_in_blocks(
+        edges, "release_id", "staged_id", _claim_cascade, "project_id bigint, release_id bigint, staged_id bigint, strategy string, score double"
     )
     unmatched = rel.select("project_id", "release_id").join(claimed.select("release_id"), "release_id", "left_anti").select(
         "project_id", "release_id", F.lit(None).cast("bigint").alias("staged_id"), F.lit("unmatched").alias("strategy"), F.lit(None).cast("double").alias("score")
