@@ -6,7 +6,7 @@ the one before wrote. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm import bpe, language, mixing, near_duplicates, secret_scan
@@ -15,35 +15,51 @@ from vellum.llm.stored import stored
 from vellum.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``doc``, the whole row, so that no other column can clash with those of a stage."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them changed."""
+    return rows.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language (no text, or no letter in it); name the language where it is missing."""
     model = language.learn_languages(docs)
-    found = docs.withColumn("found_language", language.predict(F.col("text"), model)["lang"])
-    some = F.col("text").rlike("\\p{L}") if model is None else F.col("found_language") != language.UNKNOWN
-    named = F.coalesce("lang", F.nullif("found_language", F.lit(language.UNKNOWN)))
-    return found.where(some).withColumn("lang", named).select(docs.columns)
+    found = packed(docs).withColumn("found", language.predict(F.col("text"), model)["lang"])
+    some = F.col("text").rlike("\\p{L}") if model is None else F.col("found") != language.UNKNOWN
+    return unpacked(found.where(some), docs, lang=F.coalesce("doc.lang", F.nullif("found", F.lit(language.UNKNOWN))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates (similarity 0.8 or more): the one with the smallest id. Repeated rows count once."""
-    kept = stored(near_duplicates.near_duplicates(docs, 80).where("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept-documents")
-    left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    return left.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    """Keep one document of each group of near duplicates (similarity 0.8 or more): the one that comes first.
+
+    Rows are told apart by their place in the table, so repeated and null ids do no harm. Documents
+    without words are no duplicates and stay.
+    """
+    rows = stored(packed(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = stored(near_duplicates.near_duplicates(rows, 80, key="row").where("kept").select("row"), "kept-documents")
+    return unpacked(rows.join(kept, "row", "left_semi"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by the name of their kind; every document stays."""
-    masked = secret_scan.mask_secrets(secret_scan.find_secrets(docs))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Replace secrets by the name of their kind; every document stays. Null texts become empty."""
+    masked = secret_scan.mask_secrets(secret_scan.find_secrets(packed(docs)))
+    return unpacked(masked, docs, text=F.col("text"), n_chars=F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents so that the sources' words meet their targets: some aren't taken, some up to three times."""
+    """Take documents so that the sources' words meet their targets: some aren't taken, some up to three times.
+
+    Null and empty texts have no words; they may be taken or not.
+    """
     return mixing.take_copies(docs, mixing.mix_sources(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document (little-endian unsigned 32-bit integers) and their number."""
+    """Token ids of every document (little-endian unsigned 32-bit integers) and their number; none for null and empty texts."""
     encoded = docs.select("doc_id", "source", "lang", bpe.encode(F.col("text"), tokenizer_definition()).alias("token_ids"))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
