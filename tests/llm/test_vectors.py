@@ -58,3 +58,10 @@ def test_search_finds_nearly_all_neighbours(vectors):
 def test_empty_tables(vectors):
     assert vector_duplicates(vectors.limit(0)).count() == 0
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)] + [(i, [float(i), 1.0, 2.0]) for i in range(10, 14)] + [(20, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest_neighbours(table, table.where("vec_id in (1, 10, 20)"), 2).collect()}
+    assert found == {(1, 1): 8, (1, 2): 7, (10, 1): 13, (10, 2): 12}

@@ -7,6 +7,7 @@ the sample. What lies there is ranked exactly.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,38 +121,22 @@ def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
     return query_ids[i[rank < k]], ids[j[rank < k]], score[rank < k]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """Each query's k nearest rows by inner product in double precision: query_id, rank, key and score.
-
-    ``vectors`` and ``queries`` have a key and a vector; rows with the query's own key are left
-    out. Ties go to the smaller key. Vectors that are null, zero or hold null or non-finite
-    components take no part, nor do those whose length differs from most of the sample. Null
-    keys are ignored; repeated rows count once, and of a repeated key each different vector
-    counts. Queries with no candidate give no row.
-    """
-
-    def clean(table: DataFrame) -> DataFrame:
-        rows = table.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-        return rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).distinct()
-
-    rows, asked = clean(vectors), clean(queries)
+def nearest_of_length(rows: DataFrame, asked: DataFrame, length: int, k: int, recall: float) -> DataFrame:
+    """The search among vectors (id, vector) of one length: query_id, rank, id and score."""
     sample = rows.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).toPandas()["vector"]
-    lengths = sample.map(len)
-    length = int(lengths.mode()[0]) if len(sample) else 0
-    drawn = np.array([list(v) for v in sample[lengths == length]], np.float64)
+    drawn = np.array([list(v) for v in sample], np.float64)
     router = learn(drawn, k, recall) if len(drawn) > 1 else Router(np.zeros((length, 1)), np.zeros(1), 1)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def parts(batch: pa.Array) -> pa.Array:
         return pa.array(list(router.order(matrix(batch))[:, : router.visits].astype(np.int32)), pa.list_(pa.int32()))
 
-    fits = F.size("vector") == length
-    placed = stored(rows.where(fits).withColumn("part", F.get(parts("vector"), F.lit(0))), "placed-vectors")
-    groups = asked.where(fits).count() // ASKERS + 1
+    placed = stored(rows.withColumn("part", F.get(parts("vector"), F.lit(0))), "placed-vectors")
+    groups = asked.count() // ASKERS + 1
     sizes = stored(placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "part-sizes")
     held = placed.join(F.broadcast(sizes), "part").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))  # one row per part
     held = held.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    asking = asked.where(fits).withColumn("part", F.explode(parts("vector"))).join(F.broadcast(sizes), "part")
+    asking = asked.withColumn("part", F.explode(parts("vector"))).join(F.broadcast(sizes), "part")
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("long"))
 
     def rank(a: pa.Table, b: pa.Table) -> pa.Table:
@@ -167,4 +152,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     found = pairs.applyInArrow(rank, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
+    return ranked.select("query_id", "rank", "id", "score")
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """Each query's k nearest rows by inner product in double precision: query_id, rank, key and score.
+
+    ``vectors`` and ``queries`` have a key and a vector; rows with the query's own key are left
+    out. Ties go to the smaller key. Vectors that are null, zero or hold null or non-finite
+    components take no part. A query is compared with vectors of its own length. Null keys are
+    ignored; repeated rows count once, and of a repeated key each different vector counts.
+    Queries with no candidate give no row.
+    """
+
+    def clean(table: DataFrame) -> DataFrame:
+        rows = table.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+        return rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).distinct()
+
+    rows, asked = clean(vectors), clean(queries)
+    lengths = [n for (n,) in asked.select(F.size("vector")).distinct().collect()] or [0]  # one search for each length
+    found = [nearest_of_length(*(t.where(F.size("vector") == n) for t in (rows, asked)), n, k, recall) for n in lengths]
+    return reduce(DataFrame.union, found).withColumnRenamed("id", key)
