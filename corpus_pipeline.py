@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vellum.llm import bpe, language, mixing, near_duplicates, secret_scan
 from vellum.llm.queries import tokenizer_definition
 from vellum.llm.stored import stored
+from vellum.operators.rules import checked_broadcast
 from vellum.sources.tables import read_table
 
 
@@ -34,14 +35,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates (similarity 0.8 or more): the one that comes first.
+    """Keep one document of each group of near duplicates (similarity 0.8 or more): the one with the smallest id.
 
-    Rows are told apart by their place in the table, so repeated and null ids do no harm. Documents
-    without words are no duplicates and stay.
+    If ids repeat or are null, rows are told apart by their place in the table, and the first one
+    stays. Documents without words are no duplicates and stay.
     """
-    rows = stored(packed(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    kept = stored(near_duplicates.near_duplicates(rows, 80, key="row").where("kept").select("row"), "kept-documents")
-    return unpacked(rows.join(kept, "row", "left_semi"), docs)
+    rows = packed(docs).withColumn("row", F.col("doc_id"))
+    if not docs.agg(F.count_distinct("doc_id") == F.count(F.lit(1))).first()[0]:
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = stored(near_duplicates.near_duplicates(rows, 80, key="row").where("not kept").select("row"), "copied-documents")
+    return unpacked(rows.join(checked_broadcast(copies), "row", "left_anti"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
