@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vellum.llm.workers import release_memory
+
 # Distinct pieces that a worker remembers before it forgets those out of use.
 REMEMBERED = 200_000
 # Texts that are looked at together.
@@ -195,6 +197,8 @@ def encode(text: Column, definition: str) -> Column:
         merges, known = Merges(definition), remembered(f"ids {hash(definition)}")
         for texts in batches:
             yield in_parts(encode_each(texts, known, merges.encode_pieces), pa.binary())
+            del texts
+            release_memory()
 
     return ids(text.cast("binary"))
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.llm.workers import release_memory
 from vellum.operators.rules import checked_broadcast
 
 LONGEST = 3
@@ -117,6 +118,7 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def best(texts: pa.Array) -> pa.Array:
+        release_memory()
         langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         lettered = [i for i, t in enumerate(texts) if model and t.is_valid and any(map(str.isalpha, t.as_py()))]
         for start in range(0, len(lettered), 256):

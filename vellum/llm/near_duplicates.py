@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from vellum.llm.components import components
 from vellum.llm.stored import partitions, stored
+from vellum.llm.workers import release_memory
 
 WORDS = 5
 CHUNKS, CHUNK = 8, 6
@@ -69,6 +70,7 @@ def signature(shingles: np.ndarray) -> bytes:
 @F.arrow_udf(T.StructType().add("size", "long").add("set", "long").add("signature", "binary"))
 def describe(texts: pa.Array) -> pa.Array:
     """Size, identity and signature of each text's shingle set; identity and signature are null for an empty one."""
+    release_memory()
     sizes, sets, signatures = [], [], []
     for text in texts:
         shingles = shingle_set(text.as_buffer().to_pybytes() if text.is_valid else b"")
@@ -82,6 +84,7 @@ def describe(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.StructType().add("set", "long").add("shingles", "binary"))
 def full_sets(texts: pa.Array) -> pa.Array:
+    release_memory()
     found = [shingle_set(t.as_buffer().to_pybytes()).tobytes() if t.is_valid else b"" for t in texts]
     sets = [xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in found]
     return pa.StructArray.from_arrays([pa.array(sets, pa.int64()), pa.array(found, pa.binary())], names=["set", "shingles"])
@@ -97,6 +100,7 @@ def distance(a: pa.Array, b: pa.Array) -> pa.Array:
 @F.arrow_udf(T.LongType())
 def shared(a: pa.Array, b: pa.Array) -> pa.Array:
     """Size of the intersection of two full sets."""
+    release_memory()
     pairs = ((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(a, b, strict=True))
     return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs], pa.int64())
 
