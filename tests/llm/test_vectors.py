@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from vellum.llm.neighbours import nearest_neighbours
-from vellum.llm.vector_duplicates import vector_duplicates
+from vellum.llm.vector_duplicates import costs, farthest_cost, traverse, vector_duplicates
+from vellum.llm.vectors import centres, unit
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,29 @@ def test_vectors_of_every_length_are_searched(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {(r.query_id, r["rank"]): r.vec_id for r in nearest_neighbours(table, table.where("vec_id in (1, 10, 20)"), 2).collect()}
     assert found == {(1, 1): 8, (1, 2): 7, (10, 1): 13, (10, 2): 12}
+
+
+def test_traversal_visits_cells_in_ascending_order():
+    draw = np.random.default_rng(2)
+    first, second = draw.integers(0, 9, 7).astype(float), draw.integers(0, 9, 5).astype(float)
+    cost = (first[:, None] + second).reshape(-1)
+    visited = traverse(first, second, 8.0)
+    assert sorted(visited) == np.flatnonzero(cost <= 8).tolist()
+    assert (np.diff(cost[visited]) >= 0).all()
+
+
+def test_traversal_meets_links_that_differ_in_few_directions():
+    draw = np.random.default_rng(3)
+    rows = unit(draw.normal(size=(4000, 32)))
+    books = [centres(rows[:1000, :16], 24), centres(rows[:1000, 16:], 24)]
+    farthest = farthest_cost(rows[:1000], books, 0.93, 0.9995)
+    towards = np.zeros_like(rows)  # from one code of the first half to another
+    towards[:, :16] = books[0][draw.integers(24, size=4000)] - books[0][draw.integers(24, size=4000)]
+    towards -= (towards * rows).sum(1, keepdims=True) * rows
+    size = np.linalg.norm(towards, axis=1, keepdims=True)
+    linked = np.where(size > 0, 0.93 * rows + np.sqrt(1 - 0.93**2) * towards / np.maximum(size, 1e-9), rows)
+    here, there = costs(rows, books), costs(linked, books)
+    cells = there[0].argmin(1) * 24 + there[1].argmin(1)
+    visited = [traverse(a, b, farthest) for a, b in zip(*here, strict=True)]
+    assert np.mean([cell in found for cell, found in zip(cells, visited, strict=True)]) > 0.995
+    assert np.mean([len(found) for found in visited]) < 24 * 24

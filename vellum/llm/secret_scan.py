@@ -44,6 +44,8 @@ MARKED_RULES = (
 
 RULES = BASE_RULES + MARKED_RULES
 
+LETTERS = 8  # a set of so few letters stands for as many alternatives
+
 
 def demanded(pattern: str) -> list[list[str]]:
     """The trigram query of a pattern: alternatives, each the sorted trigrams that a match must hold.
@@ -62,6 +64,8 @@ def demanded(pattern: str) -> list[list[str]]:
                 nexts = runs(value[3])
             elif kind is parts.BRANCH:
                 nexts = [x for branch in value[1] for x in runs(branch)]
+            elif kind is parts.IN and len(value) <= LETTERS and all(k is parts.LITERAL for k, _ in value):
+                nexts = [(chr(letter),) for _, letter in value]
             elif kind in (parts.MAX_REPEAT, parts.MIN_REPEAT) and value[0] > 0:
                 nexts = [(*x, "", "") for x in runs(value[2])]
             else:
@@ -72,7 +76,8 @@ def demanded(pattern: str) -> list[list[str]]:
     def trigrams(alternative: tuple[str, ...]) -> list[str]:
         return sorted({run[i : i + 3].lower() for run in alternative for i in range(len(run) - 2)})
 
-    return [trigrams(alternative) for alternative in runs(parser.parse(pattern))]
+    found = [trigrams(alternative) for alternative in runs(parser.parse(pattern))]
+    return [x for i, x in enumerate(found) if x not in found[:i]]
 
 
 def candidates(documents: DataFrame, rules: tuple[Rule, ...], key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,13 +1,15 @@
 """Near-duplicate vectors through an inverted multi-index.
 
 Each half of the vectors has a codebook of its own, and a vector lies in the cell of its two
-nearest codes. From every vector the cells are visited in order of how far the vector would have
-to move to reach them, until the target recall is met; the vectors there are then compared
-exactly. Only vectors with the same label meet.
+nearest codes. From every vector a multi-sequence traversal merges the two lists of codes, nearest
+first, and so visits the cells in order of how far the vector would have to move to reach them. It
+stops where the target recall is met; the vectors there are then compared exactly. Only vectors
+with the same label meet.
 """
 
 import math
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +36,53 @@ def moves(half: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.divide(gap, 2 * apart, out=np.zeros_like(gap), where=apart > 0)
 
 
-def reach(cosine: float, recall: float, dimensions: int) -> float:
-    """How far over the borders of cells the search goes.
+def traverse(first: np.ndarray, second: np.ndarray, farthest: float) -> list[int]:
+    """Cells of the grid by ascending sum of the costs of their two codes, up to ``farthest``.
 
-    Two unit vectors at ``cosine`` are ``sqrt(2 - 2 * cosine)`` apart, which no pair can exceed.
-    Seen from a border, a difference in any direction is much shorter: its part along one
-    direction is spread like a normal variable with the distance divided by the root of the
-    dimensions, in both halves.
+    A cell is numbered ``code in first * len(second) + code in second``. Only the cells visited
+    and their next neighbours are ever looked at.
     """
-    apart = math.sqrt(2 - 2 * cosine)
-    return apart if recall >= 1 else min(apart, apart / math.sqrt(dimensions) * math.sqrt(-2 * math.log(1 - recall)))
+    rows, columns = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
+    down, across = first[rows].tolist(), second[columns].tolist()
+    ahead, visited = [(down[0] + across[0], 0, 0)], []
+    while ahead and ahead[0][0] <= farthest:
+        _, i, j = heappop(ahead)
+        visited.append(rows[i] * len(columns) + columns[j])
+        if j + 1 < len(columns):
+            heappush(ahead, (down[i] + across[j + 1], i, j + 1))
+        if j == 0 and i + 1 < len(rows):
+            heappush(ahead, (down[i + 1] + across[0], i + 1, 0))
+    return visited
+
+
+def costs(rows: np.ndarray, books: list[np.ndarray]) -> list[np.ndarray]:
+    """Squared moves of each row's halves to the codes of each half."""
+    half = rows.shape[1] // 2
+    return [moves(x, codes) ** 2 for x, codes in zip((rows[:, :half], rows[:, half:]), books, strict=True)]
+
+
+def farthest_cost(sample: np.ndarray, books: list[np.ndarray], cosine: float, recall: float) -> float:
+    """Cost at which a traversal has met the cells of a share ``recall`` of the vectors at ``cosine``.
+
+    It is measured: each vector of the sample is turned by that angle in any direction, towards
+    another vector of the sample, and from one code towards another, which crosses borders
+    soonest. No such vector can cost more than its squared distance, which a recall of 1 takes.
+    """
+    apart = 2 - 2 * cosine
+    if recall >= 1 or sample.shape[1] < 2:
+        return apart
+    draw = np.random.default_rng(1)
+    n = len(sample)
+    between = [x[draw.integers(len(x), size=n)] - x[draw.integers(len(x), size=n)] for x in books]
+    between = np.hstack([between[0] * (draw.random(n) < 0.5)[:, None], between[1]])
+    found = []
+    for way in (draw.normal(size=sample.shape), sample[draw.permutation(n)] - sample, between):
+        way = way - (way * sample).sum(1, keepdims=True) * sample
+        length = np.linalg.norm(way, axis=1, keepdims=True)
+        turned = cosine * sample + math.sqrt(1 - cosine**2) * np.divide(way, length, out=np.zeros_like(way), where=length > 1e-9)
+        here, there = costs(sample, books), costs(turned, books)
+        found.append(sum(np.take_along_axis(h, t.argmin(1)[:, None], 1)[:, 0] for h, t in zip(here, there, strict=True)))
+    return min(apart, float(np.quantile(np.concatenate(found), recall, method="higher")))
 
 
 def compare(asking: pa.Table, block: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,7 +107,7 @@ def compare(asking: pa.Table, block: pa.Table, cosine: float) -> Iterator[tuple[
 
 
 def vector_duplicates(
-    vectors: DataFrame, cosine: float = 0.93, recall: float = 0.999999, key: str = "vec_id", vector: str = "embedding", label: str = "label"
+    vectors: DataFrame, cosine: float = 0.93, recall: float = 0.9995, key: str = "vec_id", vector: str = "embedding", label: str = "label"
 ) -> DataFrame:
     """Links between vectors of one label: key, n_links, component_id and kept, one row per row given.
 
@@ -77,7 +116,7 @@ def vector_duplicates(
     with that key is kept. Rows with a null label, or a vector that is null, zero or holds null or
     non-finite components, link with nothing, as do vectors of different lengths. Equal vectors
     are compared once and counted as often as they stand. Repeated keys are separate rows. A
-    recall of 1 visits every cell that a link could reach.
+    recall of 1 visits every cell that a link could reach. An empty table gives no rows.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"), (usable(F.col(vector)) & F.col(label).isNotNull()).alias("usable"))
     fields = ["label", "vector"]
@@ -103,36 +142,34 @@ def _link(classes: DataFrame, cosine: float, recall: float) -> DataFrame:
     """Rows (node, links, to): parts of a node's number of links, and nodes that it is connected with."""
     total = classes.count()
     drawn = classes.orderBy(F.xxhash64("node"), "node").select("length", "vector").limit(SAMPLE).toPandas()
-    books = {}
+    books, farthest = {}, {}
     for length, part in drawn.groupby("length"):
         sample, half = unit(np.array([list(v) for v in part["vector"]], np.float64)), length // 2
         k = max(4, min(256, math.ceil(math.sqrt(total / CELL))))
         books[length] = [centres(x, k) if x.shape[1] else np.zeros((1, 0)) for x in (sample[:, :half], sample[:, half:])]
+        farthest[length] = farthest_cost(sample, books[length], cosine, recall)
 
-    @F.arrow_udf(T.StructType().add("own", T.IntegerType()).add("near", T.ArrayType(T.IntegerType())))
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def cells(batch: pa.Array) -> pa.Array:
-        own, near = np.zeros(len(batch), np.int32), [[0]] * len(batch)
+        """Cells that each vector visits, its own first."""
+        visited = [[0]] * len(batch)
         lengths = np.array([len(v) for v in batch])
         for length in set(lengths.tolist()) & books.keys():
-            at, codes = np.flatnonzero(lengths == length), books[length]
-            found = unit(matrix(batch.take(pa.array(at))))
-            first, second = moves(found[:, : length // 2], codes[0]), moves(found[:, length // 2 :], codes[1])
-            cost = (first[:, :, None] ** 2 + second[:, None, :] ** 2).reshape(len(at), -1)
-            own[at] = cost.argmin(1)
-            visited = cost <= reach(cosine, recall, length) ** 2
-            for i, row in zip(at, visited, strict=True):
-                near[i] = np.flatnonzero(row).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(own), pa.array(near, pa.list_(pa.int32()))], names=["own", "near"])
-
-    placed = stored(classes.select("node", "length", "label", "vector", "copies", cells("vector").alias("c")).select("*", "c.*").drop("c"), "vector-cells")
-    sizes = placed.groupBy("length", "label", F.col("own").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    askers = placed.groupBy("length", "label").agg(F.ceil(F.count(F.lit(1)) / ASKERS).alias("groups"))
-    sizes = stored(sizes.join(askers, ["length", "label"]), "cell-sizes")
+            at = np.flatnonzero(lengths == length)
+            first, second = costs(unit(matrix(batch.take(pa.array(at)))), books[length])
+            for i, a, b in zip(at, first, second, strict=True):
+                visited[i] = traverse(a, b, farthest[length])
+        return pa.array(visited, pa.list_(pa.int32()))
+
+    placed = stored(classes.select("node", "length", "label", "vector", "copies", cells("vector").alias("near")), "vector-cells")
+    where = ["length", "label", "cell"]
+    held = placed.withColumn("cell", F.get("near", F.lit(0)))
+    asking = placed.withColumn("cell", F.explode("near"))
+    groups = asking.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / ASKERS).alias("groups"))
+    sizes = stored(held.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).join(groups, where), "cell-sizes")
     place = F.xxhash64("node", F.lit(1))
-    held = placed.withColumnRenamed("own", "cell").join(sizes, ["length", "label", "cell"])
-    held = held.withColumn("block", F.pmod(place, "blocks")).withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-    asking = placed.withColumn("cell", F.explode("near")).join(sizes, ["length", "label", "cell"])
-    asking = asking.withColumn("group", F.pmod(place, "groups")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    held = held.join(sizes, where).withColumn("block", F.pmod(place, "blocks")).withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    asking = asking.join(sizes, where).withColumn("group", F.pmod(place, "groups")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     keys = ["length", "label", "cell", "block", "group"]
 
     def link(a: pa.Table, b: pa.Table) -> pa.Table:
