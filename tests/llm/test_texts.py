@@ -94,6 +94,35 @@ def test_token_files_give_back_every_document(documents):
         start += len(ids)
 
 
+def test_few_documents_are_looked_up_by_narrower_keys(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id int, text string")
+    files = token_files.write_token_files(texts, tokenizer_definition(), 1)
+    everything = {r.doc_id: r for r in token_files.read_documents(files, token_files.find_documents(files, texts)).collect()}
+    for kind in ("int", "long"):
+        wanted = spark.createDataFrame([(0,), (7,), (8,), (39,), (99,)], f"doc_id {kind}")
+        found = token_files.read_documents(files, token_files.find_documents(files, wanted)).collect()
+        assert sorted(r.doc_id for r in found) == [0, 7, 8, 39]
+        assert all(r == everything[r.doc_id] for r in found)
+
+
+def test_reads_span_only_adjacent_documents():
+    numbers = np.array([0, 1, 2, 9, 11, 12, *range(50, 650)])
+    runs = [numbers[run] for run in token_files.adjacent(numbers)]
+    assert np.concatenate(runs).tolist() == numbers.tolist()
+    assert all((np.diff(run) == 1).all() and len(run) <= token_files.TOGETHER_READ for run in runs)
+
+
+def test_equal_hashes_are_refused():
+    with pytest.raises(ValueError, match="same 64-bit hash"):
+        token_files.build_hash(np.array([5, 5], np.uint64))
+
+
+def test_rules_with_small_letter_sets_use_the_index():
+    demands = {r.kind: secret_scan.demanded(r.pattern) for r in secret_scan.RULES}
+    assert ["ghp", "hp_"] in demands["github"]
+    assert [kind for kind, found in demands.items() if not all(found)] == ["hex"]
+
+
 def test_minimal_perfect_hash():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 5000, dtype=np.uint64))
     found = token_files.slots(keys, *token_files.build_hash(keys))

@@ -6,6 +6,7 @@ vectors, and sends each query to its most probable parts, as many as the target
 the sample. What lies there is ranked exactly.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,8 +19,9 @@ from pyspark.sql import types as T
 from vellum.llm.stored import stored
 from vellum.llm.vectors import matrix, usable
 
-SAMPLE = 4096  # vectors that the partitions are learned from
-DEPTH = 4  # the graph is halved so often: 16 parts
+SAMPLE = 4096  # vectors that the partitions are learned from; 64 for each part if there are more than 64 parts
+DEPTH = 4, 8  # the graph is halved at least and at most so often: 16 to 256 parts
+PART = 4096  # vectors that a part should hold; very large tables have larger parts, which are ranked in blocks
 BLOCK = 2048  # vectors of a part that are ranked at once
 ASKERS = 4096  # queries that are answered at once
 
@@ -77,7 +79,7 @@ class Router:
         return np.argsort(-(rows / size @ self.weights + self.offsets), axis=1, kind="stable")
 
 
-def learn(rows: np.ndarray, k: int, recall: float, depth: int = DEPTH) -> Router:
+def learn(rows: np.ndarray, k: int, recall: float, depth: int = DEPTH[0]) -> Router:
     """Cut the sample's neighbour graph, fit the classifier, and count the visits that reach ``recall``.
 
     The visits are counted with the sample's own neighbours, in the parts where the classifier
@@ -123,21 +125,24 @@ def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
 
 def nearest_of_length(rows: DataFrame, asked: DataFrame, length: int, k: int, recall: float) -> DataFrame:
     """The search among vectors (id, vector) of one length: query_id, rank, id and score."""
-    sample = rows.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).toPandas()["vector"]
+    depth = min(max(math.ceil(math.log2(max(rows.count(), 1) / PART)), DEPTH[0]), DEPTH[1])
+    sample = rows.orderBy(F.xxhash64("id"), "id").select("vector").limit(max(SAMPLE, 64 * 2**depth)).toPandas()["vector"]
     drawn = np.array([list(v) for v in sample], np.float64)
-    router = learn(drawn, k, recall) if len(drawn) > 1 else Router(np.zeros((length, 1)), np.zeros(1), 1)
+    router = learn(drawn, k, recall, depth) if len(drawn) > 1 else Router(np.zeros((length, 1)), np.zeros(1), 1)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def parts(batch: pa.Array) -> pa.Array:
         return pa.array(list(router.order(matrix(batch))[:, : router.visits].astype(np.int32)), pa.list_(pa.int32()))
 
     placed = stored(rows.withColumn("part", F.get(parts("vector"), F.lit(0))), "placed-vectors")
-    groups = asked.count() // ASKERS + 1
-    sizes = stored(placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "part-sizes")
-    held = placed.join(F.broadcast(sizes), "part").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))  # one row per part
-    held = held.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    asking = asked.withColumn("part", F.explode(parts("vector"))).join(F.broadcast(sizes), "part")
-    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("long"))
+    asking = asked.withColumn("part", F.explode(parts("vector")))
+    groups = asking.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / ASKERS).alias("groups"))
+    sizes = stored(placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).join(groups, "part"), "part-sizes")
+    place = F.xxhash64("id")
+    held = placed.join(F.broadcast(sizes), "part").withColumn("block", F.pmod(place, "blocks"))  # one row per part
+    held = held.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+    asking = asking.join(F.broadcast(sizes), "part").withColumn("group", F.pmod(place, "groups"))
+    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
 
     def rank(a: pa.Table, b: pa.Table) -> pa.Table:
         if not a.num_rows or not b.num_rows:

@@ -10,6 +10,7 @@ The index has one row per bucket of keys. A bucket's minimal perfect hash gives
 a slot of its own in 0..n-1; the slot holds a fingerprint of the key and the document's place.
 """
 
+import itertools
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,12 +23,14 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from vellum.llm.bpe import TOGETHER, encode_each, remembered
 from vellum.llm.stored import partitions, stored
 from vellum.session import new_output_path
 
 KEYS_PER_BUCKET = 4096
+TOGETHER_READ = 256  # documents that one read of a file spans at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,8 +49,10 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and not path.startswith("file://") else path)
 
 
-def _key_hash(key: str) -> F.Column:
-    return F.xxhash64(key)
+def _key_hash(rows: DataFrame, key: str) -> F.Column:
+    """Hash of a key; whole numbers of any width hash alike."""
+    whole = dict(rows.dtypes)[key] in ("tinyint", "smallint", "int")
+    return F.xxhash64(F.col(key).cast("long") if whole else F.col(key))
 
 
 def _level(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -60,8 +65,10 @@ def build_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Level sizes and bits of a minimal perfect hash over distinct unsigned 64-bit keys.
 
     On each level, keys that meet no other key set their bit; the rest go to the next level.
-    A key's slot is the number of set bits before its own.
+    A key's slot is the number of set bits before its own. Equal keys could never be told apart.
     """
+    if len(np.unique(keys)) < len(keys):
+        raise ValueError("two document keys have the same 64-bit hash; use whole numbers as keys")
     sizes, bits = [], []
     while len(keys):
         size = 2 * len(keys)
@@ -164,7 +171,7 @@ def write_token_files(documents: DataFrame, definition: str, end_id: int, key: s
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = documents.select(F.col(key).alias("order"), body.alias("body"))
     ordered = rows.repartitionByRange(partitions(documents), "order").sortWithinPartitions("order", "body")
-    entries = ordered.select(_key_hash("order"), "body").mapInArrow(write, "key long, shard long, file string, first long, documents long, tokens long")
+    entries = ordered.select(_key_hash(rows, "order"), "body").mapInArrow(write, "key long, shard long, file string, first long, documents long, tokens long")
     entries = stored(entries, "token-entries")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = entries.groupBy("shard", "file").agg(F.sum("tokens").alias("n")).withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
@@ -191,7 +198,8 @@ def find_documents(files: TokenFiles, keys: DataFrame, key: str = "doc_id") -> D
     Keys that the corpus lacks are left out (but for one in four thousand million, whose
     fingerprint happens to agree). Repeated keys are looked up once.
     """
-    wanted = keys.select(F.col(key).alias("id")).distinct().withColumn("key", _key_hash("id"))
+    wanted = keys.select(F.col(key).alias("id")).distinct()
+    wanted = wanted.withColumn("key", _key_hash(wanted, "id"))
     wanted = wanted.withColumn("bucket", F.pmod("key", F.lit(files.buckets)))
 
     def look_up(index: pa.Table, asked: pa.Table) -> pa.Table:
@@ -207,7 +215,7 @@ def find_documents(files: TokenFiles, keys: DataFrame, key: str = "doc_id") -> D
         places = [np.frombuffer(row[c], np.int64)[at[known]] for c in ("shard", "first", "documents")]
         return pa.table([asked["id"].filter(pa.array(known)), *map(pa.array, places)], schema=empty.schema)
 
-    kind = pa.int64() if dict(wanted.dtypes)["id"] == "bigint" else pa.string()
+    kind = to_arrow_type(wanted.schema["id"].dataType)
     longs = [(c, pa.int64()) for c in ("shard", "first", "documents")]
     empty = pa.schema([("id", kind), *longs]).empty_table()
     schema = f"id {dict(wanted.dtypes)['id']}, shard long, first long, documents long"
@@ -215,33 +223,40 @@ def find_documents(files: TokenFiles, keys: DataFrame, key: str = "doc_id") -> D
     return found.withColumnRenamed("id", key)
 
 
+def adjacent(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of ascending numbers in runs without a gap, of at most ``TOGETHER_READ``."""
+    for run in np.split(np.arange(len(numbers)), np.flatnonzero(np.diff(numbers) != 1) + 1):
+        yield from (run[i : i + TOGETHER_READ] for i in range(0, len(run), TOGETHER_READ))
+
+
 def read_documents(files: TokenFiles, places: DataFrame, key: str = "doc_id") -> DataFrame:
     """Read documents at ``places`` (from ``find_documents``): key, start, ids.
 
     ``start`` counts the ids of all documents before; ``ids`` are the document's ids with the
-    end id, as little-endian unsigned 32-bit integers. One row per document. Each shard's file
-    is read by one task.
+    end id, as little-endian unsigned 32-bit integers. One row per document. A shard is read by
+    one task, which reads only the ranges that its documents take, a few documents at a time.
     """
     path, width = files.path, files.width
 
     def read(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         store, folder = _open(path)
-        name = rows["file"][0].as_py()
-        with store.open_input_file(f"{folder}/{name}.ends") as f:
-            ends = np.concatenate(([0], np.frombuffer(f.read(), "<i8")))
+        name = f"{folder}/{rows['file'][0].as_py()}"
         rows = rows.sort_by("first")
-        ids = rows["id"].combine_chunks()
+        ids, before = rows["id"].combine_chunks(), rows["start"][0].as_py()
         first, documents = rows["first"].to_numpy(), rows["documents"].to_numpy()
         owner = np.repeat(np.arange(len(first)), documents)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(documents) - documents, documents) + np.repeat(first, documents)
-        starts = ends[number] + rows["start"][0].as_py()
-        with store.open_input_file(f"{folder}/{name}.ids") as f:
-            payload = np.frombuffer(f.read(), f"<u{width}")
-        for i in range(0, len(owner), 1000):
-            part = [payload[ends[n] : ends[n + 1]].astype("<u4").tobytes() for n in number[i : i + 1000]]
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(owner[i : i + 1000])), pa.array(starts[i : i + 1000]), pa.array(part, pa.binary())], names=["id", "start", "ids"]
-            )
+        with store.open_input_file(f"{name}.ends") as ends, store.open_input_file(f"{name}.ids") as payload:
+            for run in adjacent(number):
+                low, high = int(number[run[0]]), int(number[run[-1]])
+                skipped = max(low - 1, 0)
+                places = np.frombuffer(ends.read_at(8 * (high + 1 - skipped), 8 * skipped), "<i8")
+                places = places if low else np.concatenate(([0], places))
+                start = int(places[0])
+                found = np.frombuffer(payload.read_at(width * (int(places[-1]) - start), width * start), f"<u{width}").astype("<u4")
+                part = [found[a - start : b - start].tobytes() for a, b in itertools.pairwise(places.tolist())]
+                columns = [ids.take(pa.array(owner[run])), pa.array(places[:-1] + before), pa.array(part, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "ids"])
 
     located = places.withColumnRenamed(key, "id").join(F.broadcast(files.shards), "shard")  # one row per shard
     schema = f"id {dict(located.dtypes)['id']}, start long, ids binary"
