@@ -133,7 +133,7 @@ def test_compare_releases(spark, entities, tmp_path):
         version(12, 1, "a", "m", '{"x": 1}'), version(12, 2, "a", "m", '{"x": [1, 2], "y": "", "z": 1}'), version(12, 3, "b", "m", '{"x": [2, 1], "Z": 1}'),
         version(13, 1, "a", "m"), version(13, 2, "b", "n", '{"k": 1}'),
         version(14, 1, "a", "m", "[]"), version(14, 2, "b", "m", '{"k": []}'), version(15, 1, "A"), version(99, 1, "a"),
-    ]
+    ]
     versions = spark.createDataFrame(versions + versions[:3], VERSIONS)
     members = spark.createDataFrame([(1, i, None, None) for i in (10, 10, *range(11, 16), 99)] + [(2, 10, None, None)], MEMBERS)
     notes = P.compare_releases(versions, members, ents, "a", "b")
@@ -141,7 +141,7 @@ def test_compare_releases(spark, entities, tmp_path):
     assert found == {
         10: ("removed", 1, None, []), 11: ("added", None, 1, []), 12: ("annotations", 2, 3, ["Z", "z"]),
         13: ("content", 1, 2, ["k"]), 14: ("same", 1, 2, []),
-    }
+    }
     swapped = {r.file_id: r.change for r in P.compare_releases(versions, members, ents, "b", "a").collect()}
     assert swapped == {k: {"added": "removed", "removed": "added"}.get(v[0], v[0]) for k, v in found.items()}
     write_report(notes.coalesce(1), str(tmp_path / "notes"))

@@ -43,7 +43,7 @@ def test_drift_covers_fields_without_codes(spark):
     rows = [
         (1, 1, "Vitals", "visit", "", "0 = First"), (1, 2, None, None, None, "1 = Second"), (1, 3, None, "weight_kg", "", None),
         (1, 4, None, "visit_date", "", None), (1, 5, "Notes", "visit", "", None), (1, 6, None, "comment", "", None), (1, 7, "Known", "title", "", None),
-    ]
+    ]
     rows = spark.createDataFrame(rows, "dictionary_id long, row_no long, view_name string, field string, description string, value_labels string")
     terms = spark.createDataFrame([], TERMS)
     fields = spark.createDataFrame([("Known", "title")], "class_name string, field_name string")
@@ -52,7 +52,7 @@ def test_drift_covers_fields_without_codes(spark):
     assert {(r.class_name, r.field): r.range_name for r in found.collect()} == {
         ("Vitals", "visit"): "VisitEnum", ("Vitals", "weight_kg"): "number", ("Vitals", "visit_date"): "date",
         ("Notes", "visit"): "VisitEnum", ("Notes", "comment"): "string",
-    }
+    }
 
 
 def test_equal_texts_are_held_out_together(spark):

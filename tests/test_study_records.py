@@ -14,7 +14,7 @@ def test_descriptors(spark, entities):
     st = study(
         spark, entities,
         {1: ("My.Table.csv", ["x,kind,id,x,Ünit", *rows, "NA,,7,N/A", " "]), 2: ("empty.csv", ["a,b"]), 3: ("t.tsv", ["a\tb", "2024-01-01\t-"])},
-    )
+    )
     repeated = type(st)(st.lines.union(st.lines.limit(9)), st.entities)
     tables, documents = D.describe_study_tables(repeated)
     found = {r.file_id: r.asDict(recursive=True) for r in tables.collect()}
@@ -51,7 +51,7 @@ def test_harmonised_records(spark, entities):
             1: ("a.csv", ["Subject ID,sex,fluid,sex", "s1,M,csf,F", "", "NA,x,unknown,odd", 's2,,"a, b",n/a']),
             2: ("b.csv", ["tissue,source", "skin,blood", "None,blood", "gone,gone"]),
         },
-    )
+    )
     rules = [(1, "sex", ["sex", "gender"]), (5, "fluid", ["specimen"]), (3, "tissue", ["specimen"]), (4, "Sex", ["other"]), (6, "fluid", []), (7, None, ["x"]), (8, "source", ["specimen"])]
     codes = [("sex", "F", "Female"), ("sex", "odd", ""), ("fluid", "F", "no"), ("source", "gone", "n/a"), ("tissue", "gone", "None")]
     rules = spark.createDataFrame([(*r, None, None, "view", "") for r in rules], RULES)
@@ -63,7 +63,7 @@ def test_harmonised_records(spark, entities):
         (1, 2, "sex", None, "odd", 1), (1, 2, "gender", None, "odd", 1),
         (1, 3, "specimen", "s2", "a, b", 5),
         (2, 1, "specimen", None, "skin", 3), (2, 2, "specimen", None, "blood", 8),
-    }
+    }
 
 
 def test_inventory_counts_nothing_twice(spark, entities):
@@ -94,4 +94,4 @@ def test_view_defaults(spark, entities):
         (0, "list"): (["b", "c", "a"], True), (0, "one"): (["x"], False), (0, "flag"): (False, False), (0, "n"): (0, False),
         (1, "list"): (["a", "b", ""], True), (1, "one"): ("x", True), (1, "flag"): (True, True), (1, "n"): (" ", False),
         (3, "list"): (["a", "b", ""], True), (3, "one"): ("x", True), (3, "flag"): (True, True), (3, "n"): (5, True),
-    }
+    }

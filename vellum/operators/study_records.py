@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vellum.functions.missing import ID_MISSING_TOKENS, is_null_like
 from vellum.functions.names import extension, file_format, last_folder
+from vellum.operators.annotations import clean_values, entity_annotations
 from vellum.operators.ordering import number_within
-from vellum.operators.profiling import id_columns, participant_ids
+from vellum.operators.profiling import count_records, id_columns, participant_ids
 from vellum.sources.states import written
 from vellum.sources.study_tables import StudyTables
 
@@ -59,10 +60,10 @@ def harmonize_study_records(st: StudyTables, rules: DataFrame, translations: Dat
     )
 
 
-def participant_inventory(st: StudyTables, members: DataFrame) -> DataFrame:
-    """Per participant: tables, data rows, files, their formats, and datasets that hold any of these.
+def participant_holdings(st: StudyTables) -> DataFrame:
+    """What belongs to each participant: tables with their id, and files in a folder named like it.
 
-    Columns: participant_id, n_tables, n_records, n_files, formats, n_datasets.
+    Columns: participant_id, item, records (of tables), is_file and format (of files).
     """
     ids = participant_ids(st).withColumnRenamed("pid", "participant_id")
     tables = ids.groupBy("participant_id", F.col("file_id").alias("item")).agg(F.count(F.lit(1)).alias("records"))
@@ -72,10 +73,22 @@ def participant_inventory(st: StudyTables, members: DataFrame) -> DataFrame:
         F.lit(True).alias("is_file"),
         file_format(extension(F.col("name"))).alias("format"),
     )
-    held = written(tables.unionByName(own, allowMissingColumns=True), "participant-holdings")
-    datasets = st.entities.where(F.col("kind") == "dataset").select(F.col("entity_id").alias("container_id"))
-    edges = members.join(datasets, "container_id", "left_semi").select("container_id", F.col("member_id").alias("item")).distinct()
-    within = held.join(edges, "item").select("participant_id", "container_id").distinct()
+    return written(tables.unionByName(own, allowMissingColumns=True), "participant-holdings")
+
+
+def dataset_members(entities: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct (container_id, item) of datasets and their members."""
+    datasets = entities.where(F.col("kind") == "dataset").select(F.col("entity_id").alias("container_id"))
+    return members.join(datasets, "container_id", "left_semi").select("container_id", F.col("member_id").alias("item")).distinct()
+
+
+def participant_inventory(st: StudyTables, members: DataFrame) -> DataFrame:
+    """Per participant: tables, data rows, files, their formats, and datasets that hold any of these.
+
+    Columns: participant_id, n_tables, n_records, n_files, formats, n_datasets.
+    """
+    held = participant_holdings(st)
+    within = held.join(dataset_members(st.entities, members), "item").select("participant_id", "container_id").distinct()
     n_datasets = within.groupBy("participant_id").agg(F.count(F.lit(1)).alias("n_datasets"))
     counts = held.groupBy("participant_id").agg(
         F.count("records").alias("n_tables"),
@@ -85,3 +98,34 @@ def participant_inventory(st: StudyTables, members: DataFrame) -> DataFrame:
     )
     found = counts.where("n_tables > 0").join(n_datasets, "participant_id", "left")
     return found.select("participant_id", "n_tables", "n_records", "n_files", "formats", F.coalesce("n_datasets", F.lit(0)).alias("n_datasets"))
+
+
+def summarize_datasets(st: StudyTables, members: DataFrame) -> DataFrame:
+    """What the files of each dataset hold: size, records, participants, formats and data types.
+
+    Participants count if their id is in one of the dataset's study tables, or if one of its files
+    is their own. A dataset without files has zeros and empty lists.
+    Columns: dataset_id, n_files, total_bytes, n_records, n_participants, formats, data_types.
+    """
+    edges = written(dataset_members(st.entities, members), "dataset-members")
+    records = count_records(st).where("file_id is not null").withColumnRenamed("file_id", "item")
+    types = clean_values(entity_annotations(st.entities, ["file"]).where("key = 'dataType'"))
+    types = types.select(F.col("entity_id").alias("item"), F.filter("vals", lambda v: v != "").alias("types"))
+    files = st.entities.where("kind = 'file'").select(F.col("entity_id").alias("item"), "content_size", file_format(extension(F.col("name"))).alias("format"))
+    files = files.join(records, "item", "left").join(types, "item", "left")
+    facts = edges.join(files, "item").groupBy("container_id").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("content_size").alias("total_bytes"),
+        F.sum("n_rows").alias("n_records"),
+        F.array_sort(F.collect_set("format")).alias("formats"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("data_types"),
+    )
+    held = participant_holdings(st)
+    studied = held.where("records is not null").select("participant_id").distinct()
+    people = held.join(edges, "item").select("container_id", "participant_id").distinct().join(studied, "participant_id", "left_semi")
+    people = people.groupBy("container_id").agg(F.count(F.lit(1)).alias("n_participants"))
+    datasets = st.entities.where("kind = 'dataset'").select(F.col("entity_id").alias("container_id"))
+    found = datasets.join(facts, "container_id", "left").join(people, "container_id", "left")
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_files", "total_bytes", "n_records", "n_participants")]
+    lists = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("formats", "data_types")]
+    return found.select(F.col("container_id").alias("dataset_id"), *numbers, *lists)

@@ -6,9 +6,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.operators import participants as PT
 from vellum.operators import profiling as P
 from vellum.operators import study_records as SR
 from vellum.operators.descriptors import describe_study_tables as describe
+from vellum.operators.dictionary_check import check_against_dictionary as check_tables
 from vellum.session import new_output_path
 from vellum.sources.study_tables import StudyTables, cells_from, study_table_quality as quality_of
 from vellum.sources.tables import Tables
@@ -156,3 +158,28 @@ def harmonize_study_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def participant_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the portal holds for every participant of its studies."""
     return SR.participant_inventory(study_tables(spark, tables_dir), Tables(spark, tables_dir).container_members)
+
+
+def summarize_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the files of each dataset really hold."""
+    return SR.summarize_datasets(study_tables(spark, tables_dir), Tables(spark, tables_dir).container_members)
+
+
+def build_visit_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each participant's visits over all study tables, counted in days from the first."""
+    return PT.visit_timeline(study_tables(spark, tables_dir))
+
+
+def measure_functional_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per year by which each participant's functional rating changes."""
+    return PT.functional_decline(study_tables(spark, tables_dir))
+
+
+def find_subject_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants whose study tables contradict each other on facts that shouldn't change."""
+    return PT.subject_conflicts(study_tables(spark, tables_dir), Tables(spark, tables_dir).value_translations)
+
+
+def check_against_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and undocumented columns of study tables, and values outside the coded lists."""
+    return check_tables(study_tables(spark, tables_dir), Tables(spark, tables_dir).dictionary_rows)
