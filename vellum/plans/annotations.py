@@ -125,6 +125,12 @@ def validate_annotations(spark: SparkSession, tables_dir: str, release_gate: boo
     return stored
 
 
+def validate_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is missing or has the wrong shape in annotations that are still being written."""
+    t = Tables(spark, tables_dir)
+    return V.validate_drafts(t.portal_entities, t.schema_fields)
+
+
 def entity_validation_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return V.entity_validation_status(t.portal_entities, t.container_members, t.schema_fields, t.schema_terms)
