@@ -62,6 +62,13 @@ def test_documents_link_from_a_similarity_of_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, pair, "").collect()] == [0]
 
 
+def test_near_duplicates_without_a_key_are_linked(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [(7, " ".join(words)), (None, " ".join(["other", *words[1:]])), (None, " ".join([*words[:-1], "other"])), (9, "something else")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found) == [(0, 7, False), (0, 7, False), (7, 7, True), (9, 9, True)]
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 

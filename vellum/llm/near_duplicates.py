@@ -228,7 +228,8 @@ class NearDuplicates:
         needed = stored(classes.select("set").distinct().join(self.classes, "set").select("set", "first"), "near-sets")
         # Without this, Spark would fill in the sets of all texts before it picks the few that are needed.
         found = full_sets.asNondeterministic()("text")
-        texts = self.texts.join(needed.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+        # Sets that only rows without a key have are found among those rows.
+        texts = self.texts.join(needed.select(F.col("first").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
         sets = texts.select(found.alias("s")).select("s.*").groupBy("set").agg(F.first("shingles").alias("shingles"))
         return stored(sets.join(needed.select("set"), "set", "left_semi"), "full-sets")
 
