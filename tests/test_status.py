@@ -7,6 +7,7 @@ import pytest
 from vellum.operators import validation as V
 from vellum.operators.annotations import populated_fields
 from vellum.operators.curation import dataset_cards
+from vellum.operators.files import class_view
 from vellum.operators.variants import variant_types
 
 
@@ -86,3 +87,19 @@ def test_variant_types(spark, entities):
     catalog = entities([(i, "dataset", "d", None, None, None, None) for i in (7, 8)])
     found = {(r.level, r.entity_id): r.terms for r in variant_types(records, catalog, members).collect()}
     assert found == {("file", 1): ["SNVs", "SVs"], ("file", 2): ["Indels"], ("file", 3): [], ("dataset", 7): ["Indels", "SNVs", "SVs"]}
+
+
+def test_class_view_is_typed_and_keeps_names_apart(spark, entities):
+    fields = [("title", "string"), ("n", "integer"), ("x", "number"), ("flag", "boolean"), ("day", "date"), ("dataType", "array"), ("Path", "string")]
+    names = "class_name string, field_name string, value_type string, item_type string, required boolean, pattern string, minimum double, maximum double, ordinal int, description string"
+    schema = spark.createDataFrame([("ClinicalFile", f, v, None, False, None, None, None, i, "") for i, (f, v) in enumerate(fields)], names)
+    notes = [
+        {"title": ["a", "b"], "n": "12", "x": [1.5], "flag": True, "day": "2024-02-29", "dataType": "t", "Path": "p", "more": 3},
+        {"title": "", "n": 1.5, "x": "much", "flag": "", "day": "2023-02-29", "dataType": [], "Path": None},
+    ]
+    rows = [(i, "file", "visit.csv", None, "/q", "ClinicalFile" if i else None, json.dumps(x)) for i, x in enumerate(notes)]
+    found = class_view(entities([*rows, (5, "file", "rna.csv", None, None, None, None)]), schema, "ClinicalFile", ("more",))
+    assert found.columns[:9] == ["entity_id", "name", "title", "dataType", "n", "x", "flag", "day", "annotated_Path"]
+    first, second = (tuple(r)[2:11] for r in found.orderBy("entity_id").collect())
+    assert (*first[:5], str(first[5]), *first[6:]) == ("a;b", ["t"], 12, 1.5, True, "2024-02-29", "p", "3", "/q")
+    assert second == (None,) * 8 + ("/q",)

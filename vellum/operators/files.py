@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.jsonvalue import json_string, value_json
 from vellum.functions.names import extension, file_format, match_key, path_segments, stem_key
+from vellum.operators.classify import class_from_name
+from vellum.operators.rules import class_fields
 from vellum.sources.annotations import with_entries
 
 # Folder names that tag VCF files with a variant type, highest priority first.
@@ -80,6 +82,54 @@ def facet_view(entities: DataFrame) -> DataFrame:
     return files.select("entity_id", "name", *cols, pc_val.alias("participantCount"))
 
 
+# Columns of the catalog itself that end a class view; datasets have no content of their own.
+SYSTEM_COLUMNS = ["path", "version_number", "created_on", "modified_on"]
+CONTENT_COLUMNS = ["content_size", "content_md5"]
+
+
+def typed(entry: Column, value_type: str) -> Column:
+    """An annotation as a value of its field's type; null if it is blank or doesn't fit.
+
+    Fields that hold one value take a list's items joined by ``;`` as text, and a list of one item
+    as other types.
+    """
+    items = F.filter(entry["vals"], lambda v: v.isNotNull() & (v != ""))
+    if value_type == "array":
+        return F.when(F.size(items) > 0, items)
+    single = F.when(F.size(items) == 1, F.trim(F.get(items, 0)))
+    if value_type == "integer":
+        return F.when(single.rlike(r"^[+-]?\d+$"), single).try_cast("bigint")
+    if value_type in ("number", "boolean", "date"):
+        return single.try_cast("double" if value_type == "number" else value_type)
+    return F.when(F.size(items) > 0, F.array_join(items, ";"))
+
+
+def class_view(entities: DataFrame, schema_fields: DataFrame, class_name: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed wide table of the files or datasets of one class, for browsing and SQL.
+
+    An entity without a configured class has the one that its name tells. Columns: entity_id,
+    name, the facets that the class shares with all files, its other fields in schema order,
+    ``extra`` keys as text, and the catalog's own columns. A field named like one of those, or
+    like an earlier field but for case, gets the prefix ``annotated_``.
+    """
+    fields = class_fields(schema_fields).where(F.col("class_name") == class_name).select("field_name", "value_type", "ordinal")
+    types = {r.field_name: r.value_type for r in fields.orderBy("ordinal", "field_name").collect()}  # the fields of one class
+    ordered = [f for f in FACETS if f in types] + [f for f in types if f not in FACETS] + [f for f in extra if f not in types]
+    system = SYSTEM_COLUMNS + ([] if class_name.endswith("Dataset") else CONTENT_COLUMNS)
+    taken, columns = {"entity_id", "name", *system}, []
+    found = F.coalesce("class_hint", class_from_name(F.col("kind"), F.col("name")))
+    rows = with_entries(entities.where(found == class_name))
+
+    def entry(key: str) -> Column:
+        return F.get(F.filter(F.coalesce("entries", F.array()), lambda x: x["key"] == key), 0)
+
+    for field in ordered:
+        name = field if field.lower() not in taken else f"annotated_{field}"
+        taken.add(name.lower())
+        columns.append(typed(entry(field), types.get(field, "string")).alias(name))
+    return rows.select("entity_id", "name", *columns, *system)
+
+
 def export_documents(entities: DataFrame) -> DataFrame:
     """Files and datasets with their annotations as a JSON document in key order.
 

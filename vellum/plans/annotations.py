@@ -95,6 +95,14 @@ def facet_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df
 
 
+def class_view(spark: SparkSession, tables_dir: str, class_name: str = "ClinicalFile") -> DataFrame:
+    """Typed wide table of one class, also registered as the temporary view ``<class name>_view``."""
+    t = Tables(spark, tables_dir)
+    df = FL.class_view(t.portal_entities, t.schema_fields, class_name)
+    df.createOrReplaceTempView(f"{class_name}_view")
+    return df
+
+
 def export_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotation documents per file and dataset, written as JSON lines and as a table."""
     docs = FL.export_documents(Tables(spark, tables_dir).portal_entities)
