@@ -9,6 +9,7 @@ from vellum.functions.missing import is_profile_missing
 from vellum.operators.annotations import entity_annotations
 from vellum.operators.mapping import filled_dictionary, parse_dictionary
 from vellum.operators.profiling import form_names, id_columns
+from vellum.sources.states import written
 from vellum.sources.study_tables import StudyTables
 
 
@@ -51,14 +52,16 @@ def check_against_dictionary(st: StudyTables, dictionary: DataFrame) -> DataFram
     Columns: file_id, column_name, status, n_values, n_invalid, invalid_values.
     """
     key = ["file_id", "column_name"]
-    fields = view_fields(dictionary)
-    tables = table_views(st, fields)
+    # These tables are small and read several times; written once, they don't repeat the parsing of lines.
+    fields = written(view_fields(dictionary), "dictionary-fields")
+    tables = written(table_views(st, fields), "table-views")
     header = st.header_columns().join(tables, "file_id").groupBy(*key, "view").agg(F.max("col_no").alias("col_no"))
     wanted = tables.join(fields, "view")
     missing = wanted.join(header, key, "left_anti").select(*key, F.lit("missing").alias("status"))
     ids = id_columns(st).select("file_id", (F.col("id_pos") + 1).alias("col_no"))
     columns = header.join(ids, ["file_id", "col_no"], "left_anti")
     columns = columns.join(wanted.select(*key, "allowed", F.lit(True).alias("documented")), key, "left")
+    columns = written(columns, "checked-columns")
 
     cells = st.line_cells.join(columns.select("file_id", "col_no"), ["file_id", "col_no"], "left_semi")
     values = cells.where(~is_profile_missing(F.col("value"))).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
