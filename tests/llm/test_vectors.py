@@ -1,9 +1,11 @@
 """Jobs on vectors, compared with all pairs over made-up rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from vellum.llm.neighbours import nearest_neighbours
+from vellum.llm.neighbours import drawn_vectors, nearest, nearest_neighbours
 from vellum.llm.vector_duplicates import costs, farthest_cost, traverse, vector_duplicates
 from vellum.llm.vectors import centres, unit
 
@@ -68,6 +70,41 @@ def test_vectors_of_every_length_are_searched(spark):
     assert found == {(1, 1): 8, (1, 2): 7, (10, 1): 13, (10, 2): 12}
 
 
+def test_sample_reaches_the_driver_once_however_many_tasks_there_are(spark):
+    rows = spark.range(20000).selectExpr("id", "array(double(id)) AS vector").repartition(40)
+    answered = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            answered.add(batch.num_rows)
+            yield batch
+
+    class Counted:
+        """The rows, counting those that are left when they are put in order."""
+
+        def where(self, condition):
+            return rows.where(condition).mapInArrow(counted, rows.schema)
+
+    found = drawn_vectors(Counted(), 20000, 500)
+    smallest = rows.selectExpr("id", "xxhash64(id) AS place").orderBy("place").limit(500).collect()
+    assert found[:, 0].tolist() == [r.id for r in smallest]
+    assert answered.value < 1500
+
+
+def test_neighbours_of_a_sample_take_little_memory():
+    found = np.random.default_rng(0).normal(size=(3000, 8))
+    tracemalloc.start()
+    nearest(found, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 3000 * 8
+
+
+def test_sample_is_whole_when_ids_repeat(spark):
+    rows = spark.range(5000).selectExpr("id % 2 AS id", "array(double(id)) AS vector")
+    assert len(drawn_vectors(rows, 5000, 100)) == 100
+
+
 def test_traversal_visits_cells_in_ascending_order():
     draw = np.random.default_rng(2)
     first, second = draw.integers(0, 9, 7).astype(float), draw.integers(0, 9, 5).astype(float)

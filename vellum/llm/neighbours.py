@@ -24,15 +24,17 @@ DEPTH = 4, 8  # the graph is halved at least and at most so often: 16 to 256 par
 PART = 4096  # vectors that a part should hold; very large tables have larger parts, which are ranked in blocks
 BLOCK = 2048  # vectors of a part that are ranked at once
 ASKERS = 4096  # queries that are answered at once
+SCORES = 1 << 21  # scores between vectors of the sample that are held at once
 
 
 def nearest(rows: np.ndarray, k: int) -> np.ndarray:
     """The k rows with the largest inner product for each row, itself left out."""
     found = []
-    for start in range(0, len(rows), 512):
-        scores = rows[start : start + 512] @ rows.T
+    step = max(min(512, SCORES // max(len(rows), 1)), 1)
+    for start in range(0, len(rows), step):
+        scores = rows[start : start + step] @ rows.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())  # a view would keep the places of all rows
     return np.concatenate(found)
 
 
@@ -88,17 +90,23 @@ def learn(rows: np.ndarray, k: int, recall: float, depth: int = DEPTH[0]) -> Rou
     graph = nearest(rows, min(10, len(rows) - 1))
     part = halves(graph, np.arange(len(rows)), depth)
     inputs = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    wanted = np.eye(2**depth)[part]
     weights, offsets = np.zeros((rows.shape[1], 2**depth)), np.zeros(2**depth)
+    blocks = [slice(start, start + SAMPLE) for start in range(0, len(rows), SAMPLE)]
     for _ in range(300):
-        logits = inputs @ weights + offsets
-        chance = np.exp(logits - logits.max(1, keepdims=True))
-        slope = (chance / chance.sum(1, keepdims=True) - wanted) / len(rows)
-        weights -= 20 * (inputs.T @ slope + 1e-5 * weights)
-        offsets -= 20 * slope.sum(0)
+        turn, shift = np.zeros_like(weights), np.zeros_like(offsets)
+        for block in blocks:
+            logits = inputs[block] @ weights + offsets
+            slope = np.exp(logits - logits.max(1, keepdims=True))
+            slope /= slope.sum(1, keepdims=True)
+            slope[np.arange(len(slope)), part[block]] -= 1
+            slope /= len(rows)
+            turn += inputs[block].T @ slope
+            shift += slope.sum(0)
+        weights -= 20 * (turn + 1e-5 * weights)
+        offsets -= 20 * shift
     router = Router(weights, offsets, 2**depth)
-    order = router.order(rows)
-    place = np.argsort(order, axis=1)  # of each part in a row's order
+    order = np.concatenate([router.order(rows[block]).astype(np.int16) for block in blocks])
+    place = np.concatenate([np.argsort(order[block], axis=1).astype(np.int16) for block in blocks])  # of each part in a row's order
     neighbours = nearest(rows, min(k, len(rows) - 1))
     needed = np.take_along_axis(place, order[neighbours, 0], axis=1)
     reached = [(needed < v).mean() for v in range(1, 2**depth + 1)]
@@ -123,11 +131,26 @@ def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
     return query_ids[i[rank < k]], ids[j[rank < k]], score[rank < k]
 
 
+def drawn_vectors(rows: DataFrame, total: int, size: int) -> np.ndarray:
+    """The vectors of the ``size`` rows whose ids have the smallest hashes.
+
+    Every task answers with its own smallest ones, so larger hashes are left out before: however
+    many tasks there are, little more than the sample reaches the driver.
+    """
+    place, share = F.xxhash64("id"), 2 * size / max(total, 1)
+    while True:
+        low = rows.where(place < int(share * 2**64) - 2**63) if share < 1 else rows
+        found = low.orderBy(place, "id").select("vector").limit(size).toPandas()["vector"]
+        if len(found) == size or share >= 1:
+            return np.array([list(v) for v in found], np.float64)
+        share *= 4  # repeated ids share one hash
+
+
 def nearest_of_length(rows: DataFrame, asked: DataFrame, length: int, k: int, recall: float) -> DataFrame:
     """The search among vectors (id, vector) of one length: query_id, rank, id and score."""
-    depth = min(max(math.ceil(math.log2(max(rows.count(), 1) / PART)), DEPTH[0]), DEPTH[1])
-    sample = rows.orderBy(F.xxhash64("id"), "id").select("vector").limit(max(SAMPLE, 64 * 2**depth)).toPandas()["vector"]
-    drawn = np.array([list(v) for v in sample], np.float64)
+    total = rows.count()
+    depth = min(max(math.ceil(math.log2(max(total, 1) / PART)), DEPTH[0]), DEPTH[1])
+    drawn = drawn_vectors(rows, total, max(SAMPLE, 64 * 2**depth))
     router = learn(drawn, k, recall, depth) if len(drawn) > 1 else Router(np.zeros((length, 1)), np.zeros(1), 1)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
