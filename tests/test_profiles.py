@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.test_study import study
 from vellum.operators import profiling as P
 from vellum.sources.study_tables import StudyTables, study_table_quality
@@ -60,3 +62,28 @@ def test_sketches_agree_with_exact_counts(spark, entities):
     assert {tuple(r) for r in P.approx_participants(st).collect()} == {tuple(r) for r in P.count_participants(st).collect()}
     found = {r.column_name: r for r in P.approx_value_quantiles(StudyTables(st.lines, st.entities)).collect()}["x"]
     assert found.n == 401 and abs(found.p50 - 199) <= 2 and abs(found.p90 - 359) <= 2
+
+
+@pytest.fixture
+def long_table(spark, entities):
+    """One file whose lines are far apart, in a session that neither broadcasts nor merges small tasks."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in zip(names, ["-1", "false"]):
+        spark.conf.set(name, value)
+    line = F.when(F.col("id") == 0, "subject_id,arm").otherwise(F.concat(F.lit("s"), F.col("id"), F.lit(",left")))
+    lines = spark.range(40).select(F.lit(1).cast("long").alias("file_id"), (F.col("id") * 100000 + 1).alias("line_no"), line.alias("line"))
+    yield StudyTables(lines, entities([(1, "file", "long.csv", None, None, None, None)]))
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("rows", [lambda st: st.rows, lambda st: st.line_cells])
+def test_a_long_table_lies_in_many_tasks(long_table, rows):
+    tasks = rows(long_table).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3
+
+
+def test_a_long_table_is_numbered_across_blocks(long_table):
+    found = sorted((r.row_no, r.fields[0]) for r in long_table.rows.collect())
+    assert found == [(i, f"s{i}") for i in range(1, 40)]

@@ -39,29 +39,24 @@ def study_tables(spark: SparkSession, tables_dir: str) -> StudyTables:
     return StudyTables(t.study_lines, t.portal_entities)
 
 
-# Data rows per write chunk: a very large file is cut into chunks of this many rows, each
-# hashed to its own task, so no task holds a whole file and each writes few file folders.
-ROWS_PER_WRITE_CHUNK = 1 << 16
-
-
 def ingest_study_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every study table into long cells and store them partitioned by file.
 
     The lines are parsed once: the parsed rows are kept (memory, spilling to disk) while
     the cells are written and the per-file counts of short and long lines are taken from
-    them. Cells are hash-partitioned on (file, chunk of row numbers) and sorted within each
-    task, which spreads a very large file over many tasks without a sampling pass.
+    them. A task holds whole blocks of neighbouring lines, so it writes to few file folders
+    and a very large file is spread over many tasks. Tasks move their own files into place,
+    as nobody reads the new folder before the write ends.
     """
     t = Tables(spark, tables_dir)
     st = StudyTables(t.study_lines, t.portal_entities)
-    rows = st.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = st.rows.select("file_id", "row_no", "fields", "header").persist(StorageLevel.MEMORY_AND_DISK)
     path = new_output_path(spark, "cells")
-    chunk = F.floor(F.col("row_no") / F.lit(ROWS_PER_WRITE_CHUNK))
+    cells = cells_from(rows)
     (
-        cells_from(rows)
-        .repartition(F.col("file_id"), chunk)
-        .sortWithinPartitions("file_id", "row_no", "col_no")
+        cells.sortWithinPartitions("file_id", "row_no", "col_no")
         .write.mode("errorifexists")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy("file_id")
         .parquet(path)
     )
@@ -74,7 +69,7 @@ def ingest_study_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id", F.coalesce("n_short", F.lit(0)).alias("n_short"), F.coalesce("n_long", F.lit(0)).alias("n_long")
     ).write.parquet(path + "-ragged")
     rows.unpersist()
-    return spark.read.parquet(path).select(
+    return spark.read.schema(cells.schema).parquet(path).select(
         F.col("file_id").cast("long"), "row_no", "col_no", "column_name", "value"
     )
 
