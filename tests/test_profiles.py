@@ -87,3 +87,12 @@ def test_a_long_table_lies_in_many_tasks(long_table, rows):
 def test_a_long_table_is_numbered_across_blocks(long_table):
     found = sorted((r.row_no, r.fields[0]) for r in long_table.rows.collect())
     assert found == [(i, f"s{i}") for i in range(1, 40)]
+
+
+def scans(found):
+    """How often a plan reads the lines or entities of a test."""
+    return found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+
+
+def test_examples_parse_the_lines_once(tables):
+    assert scans(P.example_values(tables, 5)) == 0
