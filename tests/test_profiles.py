@@ -78,7 +78,7 @@ def long_table(spark, entities):
         spark.conf.set(name, value)
 
 
-@pytest.mark.parametrize("rows", [lambda st: st.rows, lambda st: st.line_cells, P.present_cells])
+@pytest.mark.parametrize("rows", [lambda st: st.rows, lambda st: st.line_cells, P.present_cells, P.participant_ids])
 def test_a_long_table_lies_in_many_tasks(long_table, rows):
     tasks = rows(long_table).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 3
@@ -96,3 +96,7 @@ def scans(found):
 
 def test_examples_parse_the_lines_once(tables):
     assert scans(P.example_values(tables, 5)) == 0
+
+
+def test_estimates_parse_the_lines_once(tables):
+    assert scans(P.approx_participants(tables)) <= scans(tables.headers)

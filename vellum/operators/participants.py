@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vellum.functions.missing import ID_MISSING_TOKENS, is_null_like, is_profile_missing
 from vellum.operators.profiling import id_columns
 from vellum.operators.rules import checked_broadcast
-from vellum.sources.study_tables import StudyTables
+from vellum.sources.study_tables import StudyTables, parsed_lines
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONTH_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
@@ -42,7 +42,7 @@ def participant_rows(st: StudyTables, columns: dict[str, str]) -> DataFrame:
     def cell(place: str) -> Column:
         return F.when(F.col(place).isNotNull(), F.coalesce(F.get("fields", F.col(place)), F.lit("")))
 
-    rows = st.data.join(places, "file_id")
+    rows = parsed_lines(st.distinct, st.headers.join(places, "file_id"))
     rows = rows.select("file_id", cell("id_pos").alias("participant_id"), *[cell(f"{out}_pos").alias(out) for out in columns])
     return rows.where(~F.col("participant_id").isin(ID_MISSING_TOKENS))
 

@@ -11,7 +11,7 @@ from vellum.operators.annotations import clean_values, entity_annotations
 from vellum.operators.ordering import number_within
 from vellum.operators.profiling import count_records, id_columns, participant_ids
 from vellum.sources.states import written
-from vellum.sources.study_tables import StudyTables
+from vellum.sources.study_tables import StudyTables, parsed_lines
 
 
 def mapped_columns(st: StudyTables, rules: DataFrame, translations: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def harmonize_study_records(st: StudyTables, rules: DataFrame, translations: Dat
     much narrower results.
     Columns: file_id, row_no, field, participant_id, value, rule_id.
     """
-    lines = st.data.join(mapped_columns(st, rules, translations), "file_id", "left").join(id_columns(st), "file_id", "left")
+    headers = st.headers.join(mapped_columns(st, rules, translations), "file_id", "left").join(id_columns(st), "file_id", "left")
+    lines = parsed_lines(st.distinct, headers)
 
     def cell(pos: Column) -> Column:
         return F.coalesce(F.get("fields", pos), F.lit(""))
