@@ -5,8 +5,10 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,35 @@ def test_token_files_give_back_every_document(documents):
         start += len(ids)
 
 
+def test_known_pieces_cost_less_than_splitting_texts_twice():
+    words = [b"w%d" % i for i in range(1000)]
+    texts = [b" ".join(words[i:] + words[:i]) for i in range(1000)]
+    known = {word: word[-1:] for word in words}
+    column = pa.array([*texts, None, b"", b" \t\n w1\x0b\x0cw2\r "])
+    assert list(bpe.encode_each(column, known, list)) == [b"".join(known[w] for w in t.split()) for t in texts] + [b"", b"", b"12"]
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(lambda: list(bpe.encode_each(column, known, list))) < seconds(lambda: [(t.split(), t.split()) for t in texts])
+
+
+def test_pieces_encoded_together_equal_the_library():
+    from tokenizers import Tokenizer
+
+    library, encode = Tokenizer.from_str(tokenizer_definition()), token_files.piece_encoder(tokenizer_definition(), 2)
+    plain = ["Unheard", "UNHEARD", "caf\u00c9", "\u65e5\u672c", "x"]
+    odd = ["it's.", "x9", "<|EndOfText|>", "a<|endoftext|>b", "J\u030c,", "K\u2605", "\u2605"]
+    for pieces in (plain, [*plain, "\u0130stanbul"], plain * 50 + odd):  # the dotted capital becomes a letter and a mark
+        found = [np.frombuffer(x, "<u2").tolist() for x in encode([p.encode() for p in pieces])]
+        assert found == [library.encode(p, add_special_tokens=False).ids for p in pieces]
+
+
 def test_few_documents_are_looked_up_by_narrower_keys(spark):
     texts = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id int, text string")
     files = token_files.write_token_files(texts, tokenizer_definition(), 1)

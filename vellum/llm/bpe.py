@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -159,21 +160,27 @@ class Merges:
 
 
 def encode_each(texts: pa.Array, known: dict[bytes, bytes], encode_pieces: Callable[[list[bytes]], list[bytes]]) -> Iterator[bytes]:
-    """Ids of each text (null: empty) from its pieces; ``known`` gets what wasn't met before."""
+    """Ids of each text (null: empty) from its pieces; ``known`` gets what wasn't met before.
+
+    Arrow cuts the texts and puts the ids together, so Python handles only distinct pieces.
+    """
     for start in range(0, len(texts), TEXTS):
-        part = texts.slice(start, TEXTS)
+        part = texts.slice(start, TEXTS).fill_null(b"")
+        words = pc.ascii_split_whitespace(part.view(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        pieces = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(known) > REMEMBERED:  # go on with what these texts use again
-            kept = {piece: known[piece] for text in part if text.is_valid for piece in text.as_buffer().to_pybytes().split() if piece in known}
+            kept = {piece: known[piece] for piece in pieces if piece in known}
             known.clear()
             known.update(kept)
-        new = set()
-        for text in part:
-            if text.is_valid:
-                new.update(set(text.as_buffer().to_pybytes().split()).difference(known))
-        new = list(new)
+        known[b""] = b""  # white space at either end of a text leaves an empty piece
+        new = [piece for piece in pieces if piece not in known]
         known.update(zip(new, encode_pieces(new), strict=True))
-        for text in part:
-            yield b"".join(map(known.__getitem__, text.as_buffer().to_pybytes().split())) if text.is_valid else b""
+        ids = pa.array([known[piece] for piece in pieces], pa.large_binary()).take(coded.indices)
+        lengths = np.concatenate(([0], pc.binary_length(ids).to_numpy()))
+        last = np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
+        joined = memoryview(ids.buffers()[2] or b"")
+        yield from (bytes(joined[a:b]) for a, b in itertools.pairwise(np.cumsum(lengths)[last].tolist()))
 
 
 def in_parts(values: Iterator, kind: pa.DataType) -> pa.Array:

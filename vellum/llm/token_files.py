@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vellum.llm.bpe import TOGETHER, encode_each, remembered
+from vellum.llm.bpe import encode_each, remembered
 from vellum.llm.stored import partitions, stored
 from vellum.session import new_output_path
 
 KEYS_PER_BUCKET = 4096
+TOGETHER_ENCODED = 100  # pieces in one text for the library, which is slower on longer texts
 TOGETHER_READ = 256  # documents that one read of a file spans at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,8 +100,9 @@ def fingerprint(keys: np.ndarray) -> np.ndarray:
 def piece_encoder(definition: str, width: int) -> Callable[[list[bytes]], list[bytes]]:
     """A function that encodes pieces without white space with the tokenizers library.
 
-    Many pieces go into one call, with a symbol between them that has an id of its own; pieces
-    that hold the symbol go alone.
+    Many pieces go into one call. Pieces of letters alone are told apart by their last tokens, if
+    the tokenizer marks word ends. Other pieces have a symbol between them that has an id of its
+    own; pieces that hold the symbol go alone.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core; more threads only take memory
     tokenizer = tokenizers.Tokenizer.from_str(definition)
@@ -111,17 +113,35 @@ def piece_encoder(definition: str, width: int) -> Callable[[list[bytes]], list[b
         return [np.array(e.ids, f"<u{width}") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     symbol = next((x for x in "\u2605\u2665\u2728\u00b6\u00a7" if len(ids([x])[0]) == 1), None)
+    mark = ids([symbol])[0][0] if symbol else None
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        suffix = None  # such a token may stand within a word and has no end
+    vocabulary = tokenizer.get_vocab()
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)
+    closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def together(texts: list[str], which: list[int], between: str) -> Iterator[tuple[list[int], np.ndarray]]:
+        groups = [which[i : i + TOGETHER_ENCODED] for i in range(0, len(which), TOGETHER_ENCODED)]
+        return zip(groups, ids([between.join([texts[i] for i in group]) for group in groups]), strict=True)
 
     def encode(pieces: list[bytes]) -> list[bytes]:
         texts = [p.decode() for p in pieces]
         out = [b""] * len(texts)
-        alone = [i for i, t in enumerate(texts) if symbol is None or symbol in t]
+        rest = [i for i, t in enumerate(texts) if not (suffix and t.isalpha())]
+        for group, found in together(texts, [i for i, t in enumerate(texts) if suffix and t.isalpha()], " "):
+            ends = ((np.flatnonzero(closes[found]) + 1) * width).tolist()
+            if len(ends) != len(group):  # some letter became several words
+                rest += group
+                continue
+            raw = found.tobytes()
+            for i, start, end in zip(group, [0, *ends[:-1]], ends, strict=True):
+                out[i] = raw[start:end]
+        alone = [i for i in rest if symbol is None or symbol in texts[i]]
         for i, found in zip(alone, ids([texts[i] for i in alone]), strict=True):
             out[i] = found.tobytes()
-        rest = [i for i, t in enumerate(texts) if symbol is not None and symbol not in t]
-        groups = [rest[i : i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
-        for group, found in zip(groups, ids([f" {symbol} ".join(texts[i] for i in group) for group in groups]), strict=True):
-            marks = np.flatnonzero(found == ids([symbol])[0][0])
+        for group, found in together(texts, [i for i in rest if symbol is not None and symbol not in texts[i]], f" {symbol} "):
+            marks = np.flatnonzero(found == mark)
             raw, ends = found.tobytes(), [*(marks * width).tolist(), len(found) * width]
             for i, start, end in zip(group, [0, *(e + width for e in ends[:-1])], ends, strict=True):
                 out[i] = raw[start:end]
