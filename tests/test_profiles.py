@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.test_study import study
 from vellum.operators import profiling as P
+from vellum.sources import study_tables
 from vellum.sources.study_tables import StudyTables, study_table_quality
 
 
@@ -51,6 +52,18 @@ def test_top_values_by_count_then_first_row(tables):
     assert found == [(1, "arm", 1, "right", 2), (1, "arm", 2, "left", 1), (2, "arm", 1, "left", 1), (3, "arm", 1, "1", 1), (3, "arm", 2, "2.5", 1)]
 
 
+def test_tasks_and_parts_follow_the_size_of_the_tables(spark, entities, monkeypatch):
+    monkeypatch.setattr(study_tables, "LINES_PER_BLOCK", 4)
+    monkeypatch.setattr(study_tables, "LINES_PER_TASK", 4)
+    values = [f"v{i * i % 23}" for i in range(60)]
+    tables = study(spark, entities, {1: ("long.csv", ["arm", *values]), 2: ("short.csv", ["arm", "x", "y", "y"])})
+    assert tables.distinct.rdd.getNumPartitions() == 65 // 4 + 1
+    assert {r.part for r in P.value_counts(tables).where("file_id = 1").collect()} > {0}
+    wanted = sorted(set(values), key=lambda v: (-values.count(v), values.index(v)))[:5]
+    found = {(r.file_id, r["rank"]): (r.value, r.n) for r in P.top_values(tables, 5).collect()}
+    assert found == {(1, i + 1): (v, values.count(v)) for i, v in enumerate(wanted)} | {(2, 1): ("y", 2), (2, 2): ("x", 1)}
+
+
 def test_dominant_view_breaks_ties_by_name(spark, tables):
     rules = [("arm", "b"), ("arm", "b"), ("arm", "a"), ("subject_id", "b"), ("GUID", None), (None, "a")]
     rules = spark.createDataFrame(rules, "source_column string, view_name string")
